@@ -72,15 +72,14 @@ def key_stints(raw: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
 def keep_latest_version(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     """One row per detention_id: an open version wins, else the latest book-out.
 
-    Rows without an id are dropped. Ties between versions are broken by a
-    hash of the whole row, so the choice is deterministic. The window keeps
-    only the top row per key (Spark plans it as a group limit before the
-    full sort).
+    Rows without an id are dropped. Ties between versions are broken on the
+    remaining columns in table order, so the choice is deterministic. The
+    window keeps only the top row per key (Spark plans it as a group limit
+    before the full sort).
     """
     df = df.filter(F.col(cols.detention_id).isNotNull())
     w = Window.partitionBy(cols.uid, cols.detention_id).orderBy(
-        F.col(cols.out_ts).desc_nulls_first(),
-        F.xxhash64(*[F.col(c) for c in df.columns]).desc(),
+        *version_order(df, cols)
     )
     return (
         df.withColumn("_version", F.row_number().over(w))
@@ -89,6 +88,13 @@ def keep_latest_version(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFr
     )
 
 
+def version_order(df: DataFrame, cols: HistoryColumns = COLUMNS) -> list:
+    """Order of the versions of one stint, best first: open, then latest
+    book-out, then the other columns in table order (nulls last)."""
+    rest = [c for c in df.columns if c != cols.out_ts]
+    return [F.col(cols.out_ts).desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def drop_zero_length(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     """Drop stints whose (floored) book-out equals the book-in; open rows stay."""
     return df.filter(

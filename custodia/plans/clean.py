@@ -17,7 +17,7 @@ from custodia.columns import COLUMNS, CleaningOptions, HistoryColumns
 from custodia.functions import blank_to_null, lowercase_text
 from custodia.operators import repair, rules
 from custodia.operators.facilities import enrich_with_facilities, facility_dimension
-from custodia.operators.stints import add_stint_keys, drop_unusable_columns
+from custodia.operators.stints import add_stint_keys, drop_unusable_columns, version_order
 from custodia.sources import read_table
 
 REMOVED = "_removed"
@@ -47,10 +47,7 @@ def cleaning_steps(
         return rules.flag_ambiguous_stay_end_dates(df, cols, REMOVED)
 
     def older_versions(df):
-        w = Window.partitionBy(cols.uid, cols.detention_id).orderBy(
-            F.col(cols.out_ts).desc_nulls_first(),
-            F.xxhash64(*[F.col(c) for c in df.columns]).desc(),
-        )
+        w = Window.partitionBy(cols.uid, cols.detention_id).orderBy(*version_order(df, cols))
         v = F.row_number().over(w)
         return df.withColumn(REMOVED, F.col(cols.detention_id).isNull() | (v > 1))
 
