@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.columns import COLUMNS as C
-from custodia.functions import blank_to_null
+from custodia.functions import blank_to_null, date_key
 from custodia.operators import panel as pops
 from custodia.operators import repair, rules
 from custodia.operators.facilities import enrich_with_facilities, facility_dimension
@@ -31,6 +31,10 @@ def deduped_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_stints(keyed_stints(spark, data_dir))
 
 
+def dedupe_stints_from(keyed: DataFrame) -> DataFrame:
+    return dedupe_stints(keyed)
+
+
 def facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return facility_dimension(read_table(spark, data_dir, "facility_list"))
 
@@ -270,7 +274,7 @@ def location_slice(deduped: DataFrame) -> DataFrame:
         C.facility,
         "detention_date",
         (F.col("_day_pos") + 1).cast("int").alias("days_in_current_detention"),
-        (F.year("detention_date") * 10000 + F.month("detention_date") * 100 + F.dayofmonth("detention_date")).cast("int").alias("date_id"),
+        date_key("detention_date").alias("date_id"),
     )
 
 
