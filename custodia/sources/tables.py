@@ -38,8 +38,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this every few rounds so that their plans stay
     short and a lost executor is recovered from the checkpoint instead of
-    the whole lineage. Requires spark.checkpoint.dir.
+    the whole lineage. Without spark.checkpoint.dir the DataFrame is
+    persisted to memory and disk instead, which keeps the plan short but
+    recomputes from the lineage if an executor is lost.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need it")
-    return df.checkpoint(eager=True)
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
