@@ -81,7 +81,6 @@ def cleaning_steps(
         ("older_stint_versions", "rule", older_versions),
         ("zero_length_stints", "rule", zero_length),
         ("number_stays", "map", lambda df: repair.number_stays(df, cols)),
-        ("enrich_facilities", "map", enrich),
         ("backfill_stay_reasons", "map", lambda df: repair.backfill_stay_reason(df, cols, options)),
         ("prior_removal_flags", "map", lambda df: repair.prior_outcome_flag(df, cols, options)),
         ("multiple_open_stays", "rule", flag(rules.flag_multiple_open_stays)),
@@ -96,6 +95,9 @@ def cleaning_steps(
         ("lowercase_charge", "map", charge),
         ("conflicting_birth_years", "rule", flag(rules.flag_conflicting_birth_years)),
         ("reconcile_attributes", "map", attributes),
+        # No rule reads facility columns, so the broadcast join runs last and
+        # the person windows above sort narrower rows.
+        ("enrich_facilities", "map", enrich),
     ]
 
 
