@@ -368,3 +368,297 @@ ORACLE_SQL = {
     "observation_window_bounds": OBSERVATION_WINDOW_BOUNDS_SQL,
     "daily_location_slice": DAILY_LOCATION_SLICE_SQL,
 }
+
+
+# ---------------------------------------------------------------- reports
+
+LEGS_CTE = f""",
+enriched AS (
+  SELECT d.*, f.city, f.state, f.latitude, f.longitude
+  FROM deduped d LEFT JOIN facility_dim f ON f.detention_facility_code = d.detention_facility_code
+),
+legs_raw AS (
+  SELECT *,
+    lead(detention_facility_code) OVER w AS next_detention_facility_code,
+    lead(latitude) OVER w AS lat2, lead(longitude) OVER w AS lon2
+  FROM enriched WINDOW w AS (PARTITION BY stay_id ORDER BY {STINT_ORDER})
+),
+legs AS (
+  SELECT *, CASE WHEN lat2 IS NULL OR latitude IS NULL OR lon2 IS NULL OR longitude IS NULL THEN NULL ELSE
+    2 * 6371 * asin(sqrt(least(1.0, pow(sin((radians(lat2) - radians(latitude)) / 2), 2)
+      + cos(radians(latitude)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(longitude)) / 2), 2)))) END
+    AS distance_km
+  FROM legs_raw
+)"""
+
+STAYS_CTE = """,
+stays AS (
+  SELECT unique_identifier, stay_id, min(stay_book_in_date_time) AS start, max(stay_book_out_date_time) AS "end"
+  FROM keyed WHERE stay_id IS NOT NULL
+  GROUP BY unique_identifier, stay_id
+  HAVING count(DISTINCT coalesce(CAST(stay_book_out_date_time AS VARCHAR), '<null>')) = 1
+)"""
+
+_SLICE = _with(KEYED_CTE, DEDUPED_CTE, LAST_DAYS_CTE, SLICE_CTE)
+
+FACILITY_DAILY_POPULATION_SQL = _SLICE + """
+SELECT detention_facility_code, detention_date, count(DISTINCT unique_identifier) AS persons, count(*) AS stint_days
+FROM slice GROUP BY ALL"""
+
+STATE_DAILY_POPULATION_SQL = _SLICE + "," + FACILITY_CTE + """
+SELECT f.state, s.detention_date, count(DISTINCT s.unique_identifier) AS persons
+FROM slice s LEFT JOIN facility_dim f USING (detention_facility_code) GROUP BY ALL"""
+
+AVERAGE_DAILY_POPULATION_BY_FACILITY_MONTH_SQL = _SLICE + """,
+fdp AS (SELECT detention_facility_code, detention_date, count(DISTINCT unique_identifier) AS persons
+        FROM slice GROUP BY ALL)
+SELECT detention_facility_code, CAST(date_trunc('month', detention_date) AS DATE) AS month,
+       sum(persons) / max(day(last_day(detention_date))) AS adp, count(*) AS days_with_population
+FROM fdp GROUP BY ALL"""
+
+PEAK_FACILITY_OCCUPANCY_SQL = _SLICE + """,
+fdp AS (SELECT detention_facility_code, detention_date, count(DISTINCT unique_identifier) AS persons
+        FROM slice GROUP BY ALL),
+m AS (SELECT *, max(persons) OVER (PARTITION BY detention_facility_code) AS mx FROM fdp)
+SELECT detention_facility_code, max(persons) AS peak_persons,
+       min(detention_date) FILTER (WHERE persons = mx) AS peak_date, count(*) AS days_open
+FROM m GROUP BY ALL"""
+
+FACILITY_TYPE_DAILY_MIX_SQL = _SLICE + "," + FACILITY_CTE + """,
+j AS (SELECT s.*, f.type_grouped FROM slice s LEFT JOIN facility_dim f USING (detention_facility_code)),
+t AS (SELECT type_grouped, detention_date, count(DISTINCT unique_identifier) AS persons FROM j GROUP BY ALL),
+d AS (SELECT detention_date, count(DISTINCT unique_identifier) AS total FROM j GROUP BY ALL)
+SELECT t.type_grouped, t.detention_date, t.persons, t.persons / d.total AS share
+FROM t JOIN d USING (detention_date)"""
+
+CUSTODY_AT_EXTRACT_END_SQL = _with(KEYED_CTE, DEDUPED_CTE) + """,
+o AS (SELECT *, date_diff('day', detention_book_in_date, (SELECT max(detention_book_in_date) FROM deduped)) AS held
+      FROM deduped WHERE detention_book_out_date_time IS NULL)
+SELECT detention_facility_code, count(*) AS open_stints, count(DISTINCT unique_identifier) AS persons,
+       CAST(quantile_disc(held, 0.5) AS BIGINT) AS median_days_held
+FROM o GROUP BY ALL"""
+
+MONTHLY_BOOK_INS_BY_FACILITY_SQL = _with(KEYED_CTE, DEDUPED_CTE) + """
+SELECT detention_facility_code, CAST(date_trunc('month', detention_book_in_date) AS DATE) AS month,
+       count(*) AS book_ins,
+       count(*) FILTER (WHERE detention_book_in_date_time = stay_book_in_date_time) AS new_stays,
+       count(*) - count(*) FILTER (WHERE detention_book_in_date_time = stay_book_in_date_time) AS transfers_in
+FROM deduped GROUP BY ALL"""
+
+FACILITY_TURNOVER_WEEKLY_SQL = _with(KEYED_CTE, DEDUPED_CTE) + """,
+ev AS (
+  SELECT detention_facility_code, CAST(date_trunc('week', detention_book_in_date) AS DATE) AS week_start, 1 AS i, 0 AS o FROM deduped
+  UNION ALL
+  SELECT detention_facility_code, CAST(date_trunc('week', detention_book_out_date) AS DATE), 0, 1 FROM deduped
+  WHERE detention_book_out_date IS NOT NULL
+)
+SELECT detention_facility_code, week_start, sum(i)::BIGINT AS book_ins, sum(o)::BIGINT AS book_outs,
+       (sum(i) - sum(o))::BIGINT AS net
+FROM ev GROUP BY ALL"""
+
+TRANSFER_FLOWS_MONTHLY_SQL = _with(KEYED_CTE, DEDUPED_CTE, FACILITY_CTE) + LEGS_CTE + """
+SELECT detention_facility_code AS from_code, next_detention_facility_code AS to_code,
+       CAST(date_trunc('month', detention_book_out_date) AS DATE) AS month, count(*) AS transfers,
+       max(distance_km) AS distance_km
+FROM legs WHERE next_detention_facility_code IS NOT NULL GROUP BY ALL"""
+
+HEAVY_TRANSFER_ROUTES_SQL = _with(KEYED_CTE, DEDUPED_CTE, FACILITY_CTE) + LEGS_CTE + """,
+r AS (SELECT detention_facility_code AS from_code, next_detention_facility_code AS to_code, count(*) AS transfers
+      FROM legs WHERE next_detention_facility_code IS NOT NULL GROUP BY ALL)
+SELECT * FROM r WHERE transfers > 0.005 * (SELECT sum(transfers) FROM r)"""
+
+STAY_TRANSFER_DISTANCE_SQL = _with(KEYED_CTE, DEDUPED_CTE, FACILITY_CTE) + LEGS_CTE + """
+SELECT stay_id, count(*) AS stints, count(next_detention_facility_code) AS transfers,
+       coalesce(sum(distance_km), 0.0) AS known_km,
+       count(*) FILTER (WHERE next_detention_facility_code IS NOT NULL AND distance_km IS NULL) AS unknown_legs
+FROM legs GROUP BY ALL"""
+
+UNMATCHED_FACILITY_CODES_SQL = """
+SELECT detention_facility_code, count(*) AS rows, count(DISTINCT nullif(unique_identifier, '')) AS persons,
+       min(detention_book_in_date_time) AS first_in, max(detention_book_in_date_time) AS last_in
+FROM bookings
+WHERE detention_facility_code IS NOT NULL AND detention_facility_code <> ''
+  AND detention_facility_code NOT IN (SELECT detention_facility_code FROM facility_list
+                                      WHERE detention_facility_code IS NOT NULL)
+GROUP BY ALL"""
+
+STINTS_PER_STAY_HISTOGRAM_SQL = _with(KEYED_CTE, DEDUPED_CTE) + """
+SELECT stints, count(*) AS stays FROM (
+  SELECT stay_id, count(*) AS stints FROM deduped WHERE stay_id IS NOT NULL GROUP BY stay_id)
+GROUP BY ALL"""
+
+UPDATE_ARRIVAL_LAG_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM booking_updates),
+l AS (SELECT received_at,
+        CAST(floor(epoch(received_at - coalesce(detention_book_out_date_time, detention_book_in_date_time)) / 3600) AS BIGINT) AS lag_hours
+      FROM u)
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS updates,
+       count(*) FILTER (WHERE lag_hours >= 168) AS late_updates, max(lag_hours) AS max_lag_hours
+FROM l GROUP BY ALL"""
+
+_CLOSED_STAYS = f""",
+first_fac AS (
+  SELECT stay_id, detention_facility_code AS first_facility FROM (
+    SELECT *, row_number() OVER (PARTITION BY stay_id ORDER BY detention_book_in_date_time, detention_id) AS r
+    FROM deduped) WHERE r = 1
+),
+closed AS (
+  SELECT s.*, f.first_facility, epoch(s."end" - s.start) / 86400.0 AS days
+  FROM stays s LEFT JOIN first_fac f USING (stay_id)
+  WHERE s."end" IS NOT NULL AND s."end" >= s.start
+)"""
+
+STAY_LENGTH_BY_FACILITY_SQL = _with(KEYED_CTE, DEDUPED_CTE) + STAYS_CTE + _CLOSED_STAYS + """
+SELECT first_facility, count(*) AS stays, avg(days) AS mean_days, quantile_disc(days, 0.5) AS median_days,
+       max(days) AS max_days
+FROM closed GROUP BY ALL"""
+
+STAY_SURVIVAL_BY_COHORT_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
+c AS (SELECT *, (SELECT max(stay_book_in_date_time) FROM keyed) AS cutoff FROM stays)
+SELECT CAST(date_trunc('month', start) AS DATE) AS cohort_month, count(*) AS stays,
+  count(*) FILTER (WHERE start + INTERVAL 30 DAY <= cutoff) AS at_risk_30,
+  count(*) FILTER (WHERE start + INTERVAL 30 DAY <= cutoff AND ("end" IS NULL OR "end" > start + INTERVAL 30 DAY))
+    / nullif(count(*) FILTER (WHERE start + INTERVAL 30 DAY <= cutoff), 0) AS share_30,
+  count(*) FILTER (WHERE start + INTERVAL 90 DAY <= cutoff) AS at_risk_90,
+  count(*) FILTER (WHERE start + INTERVAL 90 DAY <= cutoff AND ("end" IS NULL OR "end" > start + INTERVAL 90 DAY))
+    / nullif(count(*) FILTER (WHERE start + INTERVAL 90 DAY <= cutoff), 0) AS share_90,
+  count(*) FILTER (WHERE start + INTERVAL 180 DAY <= cutoff) AS at_risk_180,
+  count(*) FILTER (WHERE start + INTERVAL 180 DAY <= cutoff AND ("end" IS NULL OR "end" > start + INTERVAL 180 DAY))
+    / nullif(count(*) FILTER (WHERE start + INTERVAL 180 DAY <= cutoff), 0) AS share_180
+FROM c GROUP BY ALL"""
+
+_FINAL_STINT = """,
+final_vals AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY stay_id ORDER BY detention_book_in_date_time DESC, detention_id DESC) AS fr FROM backfilled)
+  WHERE fr = 1
+)"""
+
+STAY_OUTCOMES_BY_COUNTRY_SQL = _with(KEYED_CTE, DEDUPED_CTE, NUMBERED_CTE, BACKFILLED_CTE) + _FINAL_STINT + """,
+g AS (SELECT citizenship_country, stay_release_reason, count(*) AS stays FROM final_vals
+      WHERE stay_book_out_date_time IS NOT NULL GROUP BY ALL)
+SELECT *, stays / sum(stays) OVER (PARTITION BY citizenship_country) AS share FROM g"""
+
+READMISSION_AFTER_RELEASE_SQL = _with(KEYED_CTE, DEDUPED_CTE, NUMBERED_CTE, BACKFILLED_CTE) + _FINAL_STINT + STAYS_CTE + """,
+e AS (
+  SELECT s.*, f.stay_release_reason AS reason FROM stays s LEFT JOIN final_vals f USING (stay_id)
+  WHERE s."end" IS NOT NULL AND f.stay_release_reason IS NOT NULL
+    AND f.stay_release_reason NOT IN ('Removed', 'Transferred')
+    AND s."end" + INTERVAL 365 DAY <= (SELECT max(stay_book_in_date_time) FROM keyed)
+),
+r AS (
+  SELECT e.*, EXISTS (SELECT 1 FROM stays n WHERE n.unique_identifier = e.unique_identifier
+                        AND n.start > e."end" AND n.start <= e."end" + INTERVAL 365 DAY) AS back
+  FROM e
+)
+SELECT CAST(date_trunc('month', "end") AS DATE) AS release_month, count(*) AS eligible,
+       count(*) FILTER (WHERE back) AS readmitted, count(*) FILTER (WHERE back) / count(*) AS rate
+FROM r GROUP BY ALL"""
+
+CUSTODY_GAPS_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
+n AS (SELECT *, lead(stay_id) OVER w AS next_stay_id, lead(start) OVER w AS next_start
+      FROM stays WINDOW w AS (PARTITION BY unique_identifier ORDER BY start, stay_id))
+SELECT unique_identifier, stay_id, next_stay_id,
+       CAST(date_diff('day', CAST("end" AS DATE), CAST(next_start AS DATE)) AS INTEGER) AS gap_days
+FROM n WHERE next_stay_id IS NOT NULL AND "end" IS NOT NULL"""
+
+PERSON_HISTORY_SUMMARY_SQL = _SLICE + """,
+p AS (
+  SELECT unique_identifier, count(DISTINCT stay_id) AS stays, count(*) AS stints,
+         count(DISTINCT detention_facility_code) AS facilities,
+         min(detention_book_in_date_time) AS first_in, max(detention_book_out_date_time) AS last_out,
+         bool_or(detention_book_out_date_time IS NULL) AS open_now,
+         coalesce(bool_or(stay_release_reason = 'Removed'), false) AS ever_removed
+  FROM deduped GROUP BY ALL
+),
+h AS (SELECT unique_identifier, count(DISTINCT detention_date) AS days_held FROM slice GROUP BY ALL)
+SELECT p.unique_identifier, stays, stints, facilities, coalesce(days_held, 0) AS days_held, first_in, last_out,
+       open_now, ever_removed
+FROM p LEFT JOIN h USING (unique_identifier)"""
+
+SAMPLE_PERSON_HISTORIES_SQL = """
+SELECT unique_identifier, detention_facility_code, detention_book_in_date_time, detention_book_out_date_time
+FROM bookings
+WHERE unique_identifier IS NOT NULL AND unique_identifier <> ''
+  AND CAST(('0x' || substr(sha256(unique_identifier), 1, 8)) AS UBIGINT) < 42949673"""
+
+APPLY_STINT_UPDATES_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM booking_updates),
+w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY unique_identifier, detention_facility_code, detention_book_in_date_time
+      ORDER BY received_at DESC, update_id DESC) AS r FROM u) WHERE r = 1
+)
+SELECT b.unique_identifier, b.detention_facility_code, b.detention_book_in_date_time,
+       b.detention_book_out_date_time, b.detention_release_reason, b.stay_book_in_date_time,
+       b.stay_book_out_date_time, b.stay_book_out_date, b.stay_release_reason, CAST(NULL AS BIGINT) AS last_update_id
+FROM bookings b
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.unique_identifier = b.unique_identifier
+                    AND w.detention_facility_code = b.detention_facility_code
+                    AND w.detention_book_in_date_time = b.detention_book_in_date_time)
+UNION ALL
+SELECT unique_identifier, detention_facility_code, detention_book_in_date_time, detention_book_out_date_time,
+       detention_release_reason, stay_book_in_date_time, stay_book_out_date_time, stay_book_out_date,
+       stay_release_reason, update_id
+FROM w WHERE change_kind = 'upsert'"""
+
+INGEST_FACILITY_LIST_SQL = _with(FACILITY_CTE) + """
+SELECT * FROM facility_dim"""
+
+NORMALIZE_EXTRACT_HEADERS_SQL = """
+WITH h AS (SELECT workbook, sheet, col_idx, cell_text AS header, replace(lower(cell_text), ' ', '_') AS n
+           FROM extract_cells WHERE row_idx = 6)
+SELECT workbook, sheet, col_idx, header,
+  CASE n WHEN 'book_in_date_time' THEN 'detention_book_in_date_time'
+         WHEN 'most_serious_conviction_(msc)_charge_code' THEN 'msc_charge_code' ELSE n END AS column_name
+FROM h"""
+
+MERGE_TRANSFER_CHAINS_SQL = _with(KEYED_CTE, DEDUPED_CTE, NUMBERED_CTE, BACKFILLED_CTE) + f""",
+st AS (
+  SELECT unique_identifier, stay_id, stay_number, min(stay_book_in_date_time) AS start,
+    arg_max_null(stay_release_reason, row(detention_book_in_date_time, detention_book_out_date_time IS NULL,
+           detention_book_out_date_time, detention_id)) AS reason,
+    arg_max_null(stay_book_out_date_time, row(detention_book_in_date_time, detention_book_out_date_time IS NULL,
+           detention_book_out_date_time, detention_id)) AS "end"
+  FROM backfilled GROUP BY ALL
+),
+prev AS (
+  SELECT *, lag(reason) OVER (PARTITION BY unique_identifier ORDER BY stay_number, stay_id) AS prev_reason
+  FROM st
+),
+runs AS (
+  SELECT *, sum(CASE WHEN prev_reason = 'Transferred' THEN 0 ELSE 1 END) OVER (
+           PARTITION BY unique_identifier ORDER BY stay_number, stay_id ROWS UNBOUNDED PRECEDING) AS chain
+  FROM prev
+)
+SELECT arg_max_null(stay_id, stay_number) AS period_id, unique_identifier, min(start) AS period_start,
+       arg_max_null("end", stay_number) AS period_end, arg_max_null(reason, stay_number) AS reason, count(*) AS stays
+FROM runs GROUP BY unique_identifier, chain"""
+
+ORACLE_SQL.update({
+    "facility_daily_population": FACILITY_DAILY_POPULATION_SQL,
+    "state_daily_population": STATE_DAILY_POPULATION_SQL,
+    "average_daily_population_by_facility_month": AVERAGE_DAILY_POPULATION_BY_FACILITY_MONTH_SQL,
+    "peak_facility_occupancy": PEAK_FACILITY_OCCUPANCY_SQL,
+    "facility_type_daily_mix": FACILITY_TYPE_DAILY_MIX_SQL,
+    "custody_at_extract_end": CUSTODY_AT_EXTRACT_END_SQL,
+    "monthly_book_ins_by_facility": MONTHLY_BOOK_INS_BY_FACILITY_SQL,
+    "facility_turnover_weekly": FACILITY_TURNOVER_WEEKLY_SQL,
+    "transfer_flows_monthly": TRANSFER_FLOWS_MONTHLY_SQL,
+    "heavy_transfer_routes": HEAVY_TRANSFER_ROUTES_SQL,
+    "stay_transfer_distance": STAY_TRANSFER_DISTANCE_SQL,
+    "unmatched_facility_codes": UNMATCHED_FACILITY_CODES_SQL,
+    "stints_per_stay_histogram": STINTS_PER_STAY_HISTOGRAM_SQL,
+    "update_arrival_lag": UPDATE_ARRIVAL_LAG_SQL,
+    "stay_length_by_facility": STAY_LENGTH_BY_FACILITY_SQL,
+    "stay_survival_by_cohort": STAY_SURVIVAL_BY_COHORT_SQL,
+    "stay_outcomes_by_country": STAY_OUTCOMES_BY_COUNTRY_SQL,
+    "readmission_after_release": READMISSION_AFTER_RELEASE_SQL,
+    "custody_gaps": CUSTODY_GAPS_SQL,
+    "person_history_summary": PERSON_HISTORY_SUMMARY_SQL,
+    "sample_person_histories": SAMPLE_PERSON_HISTORIES_SQL,
+    "apply_stint_updates": APPLY_STINT_UPDATES_SQL,
+    "ingest_facility_list": INGEST_FACILITY_LIST_SQL,
+    "normalize_extract_headers": NORMALIZE_EXTRACT_HEADERS_SQL,
+    "merge_transfer_chains": MERGE_TRANSFER_CHAINS_SQL,
+})

@@ -40,11 +40,35 @@ def duck_rows(sql: str, data_dir: str):
     return names, rel.fetchall()
 
 
+def _exact_part(row):
+    return tuple(("f", None) if isinstance(v, float) else (type(v).__name__, v) for v in row)
+
+
+def _sort_key(row):
+    return tuple((v is None, repr(v)) for v in _exact_part(row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
+def same_within_tolerance(got, expected) -> bool:
+    """Rows equal up to float rounding: matched in order of their non-float
+    values, floats compared with a small tolerance."""
+    if len(got) != len(expected):
+        return False
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(g, e))
+
+
 def assert_same(df, sql: str, data_dir: str, approx_cols: tuple[str, ...] = ()):
     names, expected = duck_rows(sql, data_dir)
     got = df.select(*names).collect() if names else df.collect()
     a, b = normalize(got), normalize(expected)
-    if a != b:
+    if a != b and not same_within_tolerance(got, expected):
         missing = b - a
         extra = a - b
         raise AssertionError(
