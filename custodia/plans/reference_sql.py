@@ -662,3 +662,95 @@ ORACLE_SQL.update({
     "normalize_extract_headers": NORMALIZE_EXTRACT_HEADERS_SQL,
     "merge_transfer_chains": MERGE_TRANSFER_CHAINS_SQL,
 })
+
+
+# ---------------------------------------------------------------- streams (final results)
+
+STREAM_DEDUPE_UPDATES_SQL = """
+SELECT DISTINCT ON (update_id) update_id, received_at, change_kind, unique_identifier, detention_book_in_date_time
+FROM booking_updates"""
+
+STREAM_BOOK_IN_COUNTS_HOURLY_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM booking_updates WHERE change_kind = 'upsert')
+SELECT detention_facility_code, date_trunc('hour', detention_book_in_date_time) AS window_start,
+       count(DISTINCT (unique_identifier, detention_book_in_date_time)) AS book_ins
+FROM u GROUP BY ALL"""
+
+STREAM_STINT_UPSERTS_SQL = APPLY_STINT_UPDATES_SQL
+
+STREAM_FACILITY_POPULATION_SQL = "WITH t AS (" + APPLY_STINT_UPDATES_SQL + """)
+SELECT detention_facility_code, count(*) AS open_stints, count(DISTINCT unique_identifier) AS persons
+FROM t WHERE detention_book_out_date_time IS NULL GROUP BY ALL"""
+
+STREAM_STAY_SESSIONS_SQL = _with(KEYED_CTE, DEDUPED_CTE) + """,
+r AS (
+  SELECT *, max(coalesce(detention_book_out_date_time, detention_book_in_date_time)) OVER (
+      PARTITION BY unique_identifier ORDER BY detention_book_in_date_time, detention_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_end
+  FROM deduped
+),
+s AS (
+  SELECT *, sum(CASE WHEN seen_end IS NULL OR detention_book_in_date_time > seen_end + INTERVAL 48 HOUR
+                     THEN 1 ELSE 0 END) OVER (
+      PARTITION BY unique_identifier ORDER BY detention_book_in_date_time, detention_id
+      ROWS UNBOUNDED PRECEDING) AS session
+  FROM r
+)
+SELECT unique_identifier, min(detention_book_in_date_time) AS session_start,
+       CASE WHEN bool_or(detention_book_out_date_time IS NULL) THEN NULL
+            ELSE max(detention_book_out_date_time) END AS session_end,
+       count(*) AS stints
+FROM s GROUP BY unique_identifier, session"""
+
+# Columns of the bookings table, with whether each holds text.
+_BOOKING_COLUMNS = [
+    ("unique_identifier", True), ("detention_facility_code", True), ("detention_book_in_date_time", False),
+    ("detention_book_out_date_time", False), ("detention_release_reason", True),
+    ("stay_book_in_date_time", False), ("stay_book_out_date_time", False), ("stay_book_out_date", False),
+    ("stay_release_reason", True), ("final_charge", True), ("msc_charge_code", True), ("birth_year", False),
+    ("ethnicity", True), ("gender", True), ("marital_status", True), ("religion", True),
+    ("citizenship_country", True), ("final_order_yes_no", True), ("bond_posted_amount", False),
+    ("eid_subject_id", True), ("case_file_number", True),
+]
+_PROTECTED = ("unique_identifier", "detention_facility_code", "detention_release_reason", "stay_release_reason",
+              "final_charge", "ethnicity", "gender", "marital_status", "religion", "final_order_yes_no")
+
+
+def _profile_row(name: str, text: bool) -> str:
+    named = "bond" in name.lower() or "eid_" in name.lower()
+    if text:
+        bad = (f"count(*) FILTER (WHERE nullif({name}, '') IS NULL "
+               f"OR regexp_matches({name}, '\\(b\\)|\\(B\\)|b\\([0-9]\\)|B\\([0-9]\\)'))")
+    else:
+        bad = "CAST(NULL AS BIGINT)"
+    if name in _PROTECTED:
+        dropped = "false"
+    elif named:
+        dropped = "true"
+    elif text:
+        dropped = f"({bad} = count(*) AND count(*) > 0)"
+    else:
+        dropped = "false"
+    return (f"SELECT '{name}' AS column_name, {str(text).lower()} AS is_text, {bad} AS invalid_count, "
+            f"count(*) AS total_rows, {dropped} AS dropped FROM bookings")
+
+
+def _quality_row(name: str, text: bool) -> str:
+    blanks = (f"count(*) FILTER (WHERE regexp_matches({name}, '^[\\s\\p{{Z}}\\x0B\\x85]*$'))"
+              if text else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS nulls, "
+            f"{blanks} AS blanks, count(DISTINCT {name}) AS distinct_values FROM bookings")
+
+
+PROFILE_REDACTED_COLUMNS_SQL = "\nUNION ALL\n".join(_profile_row(n, t) for n, t in _BOOKING_COLUMNS)
+COLUMN_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality_row(n, t) for n, t in _BOOKING_COLUMNS)
+
+ORACLE_SQL.update({
+    "stream_dedupe_updates": STREAM_DEDUPE_UPDATES_SQL,
+    "stream_book_in_counts_hourly": STREAM_BOOK_IN_COUNTS_HOURLY_SQL,
+    "stream_stint_upserts": STREAM_STINT_UPSERTS_SQL,
+    "stream_facility_population": STREAM_FACILITY_POPULATION_SQL,
+    "stream_stay_sessions": STREAM_STAY_SESSIONS_SQL,
+    "profile_redacted_columns": PROFILE_REDACTED_COLUMNS_SQL,
+    "column_quality_report": COLUMN_QUALITY_REPORT_SQL,
+})
