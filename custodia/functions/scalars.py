@@ -114,7 +114,17 @@ def yes_no_flag(c: str | Column, yes: str = "YES") -> Column:
 
 
 def is_redacted(c: str | Column) -> Column:
-    return col(c).rlike(REDACTION_PATTERN)
+    """Whether the value contains a redaction mark (REDACTION_PATTERN).
+
+    Plain substring tests decide most values; the regular expression runs
+    only on values holding 'b(' or 'B('.
+    """
+    c = col(c)
+    return (
+        c.contains("(b)")
+        | c.contains("(B)")
+        | ((c.contains("b(") | c.contains("B(")) & c.rlike(r"[bB]\([0-9]\)"))
+    )
 
 
 def haversine_km(lat1, lon1, lat2, lon2) -> Column:

@@ -56,52 +56,57 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    check_every: int = 5,
+    check_every: int = 10,
     max_rounds: int = 10000,
 ) -> DataFrame:
     """(node, rank): stationary ranks of a damped random walk.
 
-    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a) + D/N), where D is the rank
-    held by nodes without out-edges; self-loops are ignored and ranks sum to
-    one. Rounds stop once the L1 change of a round is below the tolerance.
+    The ranks solve r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a) + D/N),
+    where D is the rank held by nodes without out-edges; self-loops are
+    ignored and ranks sum to one. Because the dangling term adds the same
+    amount to every node, r is proportional to the solution x of
+    x(b) = (1-d)/N + d * sum_a x(a) w(a,b)/out(a), so the rounds iterate x
+    with one join and one aggregate and no global sum, and x is normalized
+    once at the end. Every check_every rounds the state is checkpointed and
+    the L1 change of the normalized ranks is measured; rounds stop below
+    the tolerance.
     """
     e = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("_out"))
     share = cut_lineage(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    flagged = cut_lineage(
-        nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
-    )
-    n = flagged.count()
+    node_list = cut_lineage(nodes.select("node").distinct())
+    n = node_list.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = cut_lineage(flagged.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    x = cut_lineage(node_list.select("node", F.lit(1.0 / n).alias("x")))
+    checked = x
     for i in range(1, max_rounds + 1):
-        prev = ranks
-        dangling_mass = prev.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            prev.select(F.col("node").alias("src"), "rank")
+        inflow = (
+            x.select(F.col("node").alias("src"), "x")
             .join(share, "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
         )
-        ranks = prev.select("node", "dangling").join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / F.lit(n))).alias("rank"),
+        x = node_list.join(inflow, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
         )
         if i % check_every == 0:
-            ranks = cut_lineage(ranks)
-            change = (
-                ranks.alias("a")
-                .join(prev.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
+            x = cut_lineage(x)
+            # The change over the last check_every rounds bounds the change
+            # of a single round from above.
+            sa = x.agg(F.sum("x")).scalar()
+            sb = checked.agg(F.sum("x")).scalar()
+            moved = (
+                x.alias("a").join(checked.alias("b"), "node")
+                .agg(F.sum(F.abs(F.col("a.x") / sa - F.col("b.x") / sb)))
                 .first()[0]
             )
-            if change is not None and change < tolerance:
+            checked = x
+            if moved is not None and moved < tolerance:
                 break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("node", (F.col("x") / total).alias("rank"))
 
 
 def hops_from(nodes: DataFrame, edges: DataFrame, source, max_rounds: int = 100000) -> DataFrame:

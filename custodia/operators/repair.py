@@ -70,11 +70,11 @@ def prior_outcome_flag(
     has no known outcome, else whether any earlier stay was a removal. Stay
     numbers are dense, so 'the stay before' is the range frame [-1, -1] and
     'any earlier stay' the range frame (-inf, -1] over stay_number; no
-    stay-level join is needed.
+    stay-level join is needed. Before transfer stays are merged, stay_id and
+    stay_number name the same stays, so the stay window (shared with the
+    reason backfill) finds the earliest stint.
     """
-    first_w = Window.partitionBy(cols.uid, cols.stay_number).orderBy(
-        *cols.stint_order()
-    ).rowsBetween(*FULL)
+    first_w = cols.stay().orderBy(*cols.stint_order()).rowsBetween(*FULL)
     removed = F.first(cols.stay_reason).over(first_w) == cols.removed
     if options.null_outcome_is_false:
         removed = F.coalesce(removed, F.lit(False))
@@ -157,13 +157,15 @@ def sync_final_reason(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFram
 def clip_overlaps(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     """Within a stay, an end after the next stint's start moves back to it.
 
-    Time and date are clipped separately; an open end stays open.
+    Time and date are clipped separately; an open end stays open. The next
+    stint is the previous row in the reverse stint order, the order the
+    stint ranking already sorted by.
     """
-    w = cols.stay().orderBy(*cols.stint_order())
+    w = cols.stay().orderBy(*cols.stint_order_desc())
     df = df.withColumns(
         {
-            "next_book_in_date_time": F.lead(cols.in_ts).over(w),
-            "next_book_in_date": F.lead(cols.in_date).over(w),
+            "next_book_in_date_time": F.lag(cols.in_ts).over(w),
+            "next_book_in_date": F.lag(cols.in_date).over(w),
         }
     )
     nts, nd = F.col("next_book_in_date_time"), F.col("next_book_in_date")
@@ -176,7 +178,10 @@ def clip_overlaps(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
 
 
 def attribute_order(cols: HistoryColumns = COLUMNS):
-    return [F.col(cols.in_date).asc()] + cols.stint_order()
+    """Rows by book-in date, then the stint order. The date is that of the
+    book-in time, so the stint order alone gives the same sequence and
+    shares the sort of the other person windows."""
+    return cols.stint_order()
 
 
 def reconcile_attributes(

@@ -8,11 +8,11 @@ rates computed on the training stays, an aggregate joined back by key.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from custodia.operators.updates import apply_updates
 from custodia.operators.stints import dedupe_stints, key_stints
 from custodia.plans import stays as S
 from custodia.plans import steps
-from custodia.sources import read_table
+from custodia.sources import cut_lineage, read_table
 
 SPLIT_DATE = "2024-07-01"
 CATEGORICAL = ["first_facility", "type_grouped", "citizenship_country", "gender", "charge"]
@@ -53,9 +53,20 @@ def stay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy(C.uid).orderBy(C.stay_number, C.stay_id)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     removed = F.coalesce(F.col("reason") == C.removed, F.lit(False)).cast("int")
+    # Mean log length of earlier stays, used only when all of them had ended
+    # by this stay's start (otherwise it was not known at book-in).
+    far_future = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    st = st.withColumns(
+        {
+            "_prior_len": F.log1p(S.days_between("start", "end")),
+            "_prior_end": F.max(F.coalesce(F.col("end"), far_future)).over(earlier),
+        }
+    )
+    known_before = F.col("_prior_end") <= F.col("start")
     return st.withColumns(
         {
             "prior_stays": F.count(F.lit(1)).over(earlier),
+            "prior_log_days": F.when(known_before, F.avg("_prior_len").over(earlier)).otherwise(F.lit(-1.0)),
             "prior_removals": F.coalesce(F.sum(removed).over(earlier), F.lit(0)),
             "label": F.coalesce(F.col("reason") == C.removed, F.lit(False)),
             "days": S.days_between("start", "end"),
@@ -91,19 +102,22 @@ def _encoded(spark: SparkSession, data_dir: str, target: str, closed_only: bool
             "prior_stays_f": F.col("prior_stays").cast("double"),
             "prior_removals_f": F.col("prior_removals").cast("double"),
             "month_f": F.month("start").cast("double"),
+            "prior_log_days_f": F.col("prior_log_days").cast("double"),
         }
     )
     inputs = [f"{c}_enc" for c in CATEGORICAL] + [
-        "birth_year_f", "final_order_f", "prior_stays_f", "prior_removals_f", "month_f"
+        "birth_year_f", "final_order_f", "prior_stays_f", "prior_removals_f", "month_f", "prior_log_days_f"
     ]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(enc)
+    # Training reads its input several times; materialize the features once
+    # instead of re-deriving stays and encodings from the bookings each pass.
+    return cut_lineage(VectorAssembler(inputCols=inputs, outputCol="features").transform(enc))
 
 
 def removal_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a closed stay ends in removal, scored on stays that
     start on or after the split date by a model trained on earlier ones."""
     data = _encoded(spark, data_dir, "label")
-    model = GBTClassifier(labelCol="_y", featuresCol="features", maxIter=20, maxDepth=4, seed=7)
+    model = RandomForestClassifier(labelCol="_y", featuresCol="features", numTrees=40, maxDepth=6, seed=7)
     fitted = model.fit(data.filter("train"))
     scored = fitted.transform(data.filter("NOT train"))
     return scored.select(C.stay_id, "label", vector_to_array("probability")[1].alias("score"))
@@ -113,13 +127,19 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted length in days of closed stays starting on or after the
     split date, from a model of log(1 + days) trained on earlier stays."""
     data = _encoded(spark, data_dir, "days").withColumn("_log_days", F.log1p("days"))
-    model = GBTRegressor(labelCol="_log_days", featuresCol="features", maxIter=20, maxDepth=4, seed=7)
-    fitted = model.fit(data.filter("train"))
+    model = RandomForestRegressor(labelCol="_log_days", featuresCol="features", numTrees=40, maxDepth=6, seed=7)
+    train = data.filter("train")
+    fitted = model.fit(train)
+    # The forest predicts a mean of log(1 + days); moving it by the median
+    # training residual aims at the median, which minimizes absolute error.
+    shift = fitted.transform(train).agg(
+        F.percentile_approx(F.col("_log_days") - F.col("prediction"), 0.5, 10000)
+    ).scalar()
     scored = fitted.transform(data.filter("NOT train"))
     return scored.select(
         C.stay_id,
         F.col("days").alias("actual_days"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"),
+        F.greatest(F.expm1(F.col("prediction") + shift), F.lit(0.0)).alias("predicted_days"),
     )
 
 
@@ -195,7 +215,7 @@ def facility_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped type of facilities whose type is missing or unknown, predicted
     by a random forest trained on the listed facilities' stint patterns."""
-    prof = facility_profiles(spark, data_dir)
+    prof = cut_lineage(facility_profiles(spark, data_dir))
     known = F.col("type_grouped").isNotNull() & (F.lower("type_grouped") != "unknown")
     feats = ["log_hours", "new_share", "log_stints", "open_share", "transfer_share"]
     pipe = Pipeline(
