@@ -754,3 +754,79 @@ ORACLE_SQL.update({
     "profile_redacted_columns": PROFILE_REDACTED_COLUMNS_SQL,
     "column_quality_report": COLUMN_QUALITY_REPORT_SQL,
 })
+
+
+# ---------------------------------------------------------------- workbooks
+
+_WORKBOOK_CTES = r"""
+WITH h AS (
+  SELECT workbook, sheet, col_idx, cell_text AS header,
+    CASE replace(lower(cell_text), ' ', '_')
+      WHEN 'book_in_date_time' THEN 'detention_book_in_date_time'
+      WHEN 'most_serious_conviction_(msc)_charge_code' THEN 'msc_charge_code'
+      ELSE replace(lower(cell_text), ' ', '_') END AS column_name
+  FROM extract_cells WHERE row_idx = 6
+),
+sheets AS (SELECT workbook, sheet, list(header ORDER BY col_idx) AS cols FROM h GROUP BY ALL),
+agree AS (SELECT workbook, count(DISTINCT cols) = 1 AS accepted FROM sheets GROUP BY ALL),
+d AS (
+  SELECT c.workbook, c.sheet, c.row_idx, c.col_idx, c.kind, c.cell_text, h.column_name
+  FROM extract_cells c JOIN h USING (workbook, sheet, col_idx) WHERE c.row_idx >= 7
+),
+k AS (
+  SELECT h.workbook, h.sheet, h.column_name, count(d.cell_text) AS n,
+    count(*) FILTER (WHERE d.kind = 'd') AS nd, count(*) FILTER (WHERE d.kind = 'dt') AS ndt,
+    count(*) FILTER (WHERE d.kind = 'n') AS nnum,
+    count(*) FILTER (WHERE d.kind = 'n' AND regexp_full_match(d.cell_text, '[+-]?[0-9]+')) AS nint,
+    count(*) FILTER (WHERE d.kind = 'b') AS nb
+  FROM h LEFT JOIN d USING (workbook, sheet, col_idx) GROUP BY ALL
+),
+st AS (
+  SELECT *, CASE WHEN n = 0 THEN 'string' WHEN nd = n THEN 'date' WHEN nd + ndt = n THEN 'timestamp'
+                 WHEN nint = n THEN 'long' WHEN nnum = n THEN 'double' WHEN nb = n THEN 'boolean'
+                 ELSE 'string' END AS sheet_type
+  FROM k
+),
+hz AS (
+  SELECT column_name,
+    CASE WHEN bool_or(sheet_type = 'timestamp') THEN 'timestamp'
+         WHEN bool_or(sheet_type = 'date') THEN 'date'
+         WHEN bool_or(sheet_type = 'string') THEN 'string'
+         WHEN count(DISTINCT sheet_type) = 1 THEN min(sheet_type)
+         WHEN count(DISTINCT sheet_type) = 2 AND bool_or(sheet_type = 'long') AND bool_or(sheet_type = 'double')
+           THEN 'double'
+         ELSE 'string' END AS harmonized_type
+  FROM st JOIN agree USING (workbook) WHERE accepted GROUP BY ALL
+)"""
+
+INFER_SHEET_COLUMN_TYPES_SQL = _WORKBOOK_CTES + """
+SELECT st.workbook, st.sheet, st.column_name, st.sheet_type,
+       CASE WHEN agree.accepted THEN hz.harmonized_type END AS harmonized_type
+FROM st JOIN agree USING (workbook) LEFT JOIN hz USING (column_name)"""
+
+_TEMPORAL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]+)?)?'"
+
+
+def _cell(name: str) -> str:
+    return f"max(cell_text) FILTER (WHERE column_name = '{name}')"
+
+
+def _temporal(name: str, sql_type: str) -> str:
+    v = _cell(name)
+    return f"CASE WHEN regexp_full_match({v}, {_TEMPORAL}) THEN TRY_CAST({v} AS {sql_type}) END AS {name}"
+
+
+INGEST_STINT_WORKBOOKS_SQL = _WORKBOOK_CTES + f"""
+SELECT workbook, sheet, row_idx,
+  {_cell('unique_identifier')} AS unique_identifier,
+  {_cell('detention_facility_code')} AS detention_facility_code,
+  {_temporal('detention_book_in_date_time', 'TIMESTAMP')},
+  {_temporal('detention_book_out_date_time', 'TIMESTAMP')},
+  {_temporal('stay_book_out_date', 'DATE')}
+FROM d JOIN agree USING (workbook) WHERE accepted
+GROUP BY workbook, sheet, row_idx"""
+
+ORACLE_SQL.update({
+    "infer_sheet_column_types": INFER_SHEET_COLUMN_TYPES_SQL,
+    "ingest_stint_workbooks": INGEST_STINT_WORKBOOKS_SQL,
+})
