@@ -63,10 +63,19 @@ def require_person(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     return df.filter(F.col(cols.uid).isNotNull())
 
 
-def key_stints(raw: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
+def key_stints(raw: DataFrame, cols: HistoryColumns = COLUMNS, by_person: bool = False) -> DataFrame:
     """Keyed raw stints: blanks to null, add_stint_keys, then drop rows
-    without a person."""
-    return require_person(add_stint_keys(blank_to_null(raw), cols), cols)
+    without a person.
+
+    With by_person the rows are first hash-partitioned on the person, the
+    shuffle that every later person window reuses. Keys are then computed
+    after the shuffle, so it does not carry the two hex ids and the hashing
+    runs with the parallelism of the shuffle, not of the input files.
+    """
+    df = blank_to_null(raw)
+    if by_person:
+        df = df.repartition(cols.uid)
+    return require_person(add_stint_keys(df, cols), cols)
 
 
 def keep_latest_version(df: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:

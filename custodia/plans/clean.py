@@ -104,8 +104,8 @@ def cleaning_steps(
 def prepare_raw(raw: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     """Blanks to null, unusable columns dropped, keys added, and one shuffle
     on the person that every later window of the job reuses."""
-    df = drop_unusable_columns(blank_to_null(raw))
-    return add_stint_keys(df, cols).repartition(cols.uid)
+    df = drop_unusable_columns(blank_to_null(raw)).repartition(cols.uid)
+    return add_stint_keys(df, cols)
 
 
 def run_steps(df: DataFrame, steps: list[Step]) -> DataFrame:

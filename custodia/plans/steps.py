@@ -28,7 +28,7 @@ def keyed_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduped_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_stints(keyed_stints(spark, data_dir))
+    return dedupe_stints(key_stints(bookings(spark, data_dir), by_person=True))
 
 
 def dedupe_stints_from(keyed: DataFrame) -> DataFrame:
