@@ -154,10 +154,21 @@ def redaction_profile(df: DataFrame) -> DataFrame:
 
 def drop_unusable_columns(df: DataFrame) -> DataFrame:
     """Drop bond and eid_ columns and text columns holding only nulls or
-    redaction marks (the profile decides; required columns are kept).
+    redaction marks (required columns are kept).
 
-    The decision needs one small aggregate row on the driver: the schema of
-    the result depends on the data.
+    Columns dropped by name and protected columns need no data, so only the
+    remaining text columns are profiled: the aggregate reads just those
+    columns from storage and returns one row to the driver, since the schema
+    of the result depends on the data.
     """
-    prof = redaction_profile(df).filter("dropped").select("column_name").collect()
-    return df.drop(*[r.column_name for r in prof])
+    by_name = [c for c in df.columns if c not in PROTECTED_COLUMNS and any(t in c.lower() for t in DROPPED_NAME_TERMS)]
+    candidates = [c for c in string_columns(df) if c not in PROTECTED_COLUMNS and c not in by_name]
+    drop = list(by_name)
+    if candidates:
+        row = df.agg(
+            F.count(F.lit(1)).alias("_total"),
+            *[F.count_if(F.col(c).isNull() | is_redacted(c)).alias(f"_c{i}") for i, c in enumerate(candidates)],
+        ).first()
+        if row["_total"] > 0:
+            drop += [c for i, c in enumerate(candidates) if row[f"_c{i}"] == row["_total"]]
+    return df.drop(*drop)

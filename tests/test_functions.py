@@ -72,3 +72,17 @@ def test_blank_to_null_keeps_spaces(spark):
 
 def test_date_key(spark):
     assert one(spark, cf.date_key("d"), dt.date(2024, 1, 9), "d date") == 20240109
+
+
+def test_unusable_columns_are_dropped(spark):
+    from custodia.operators.stints import drop_unusable_columns
+
+    # Invented rows: one wholly redacted column, one partly redacted column.
+    df = spark.createDataFrame(
+        [("p1", "(b)(6)", "(b)(6)", 1.0, "x", "Male"), ("p2", None, "ok", None, "y", None), ("p3", "b(7)", None, 2.0, "z", None)],
+        "unique_identifier string, case_file_number string, note string, bond_posted_amount double, "
+        "eid_subject_id string, gender string",
+    )
+    assert drop_unusable_columns(df).columns == ["unique_identifier", "note", "gender"]
+    empty = df.limit(0)
+    assert drop_unusable_columns(empty).columns == ["unique_identifier", "case_file_number", "note", "gender"]
