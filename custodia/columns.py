@@ -71,7 +71,8 @@ PRIOR = (Window.unboundedPreceding, -1)
 class CleaningOptions:
     """Switches between the literal cleaning semantics and alternatives.
 
-    The defaults reproduce the established cleaning job exactly.
+    The defaults are the standard rules, kept as they are even where they
+    surprise (see README); each switch selects the alternative.
 
     keep_parenthesized: keep the case of codes in parentheses in final_charge.
     skip_null_reasons: backfill a stay reason from the last non-transfer stint
@@ -95,8 +96,8 @@ class CleaningOptions:
 class PanelOptions:
     """Options of the daily panel.
 
-    stay_counter: "detention" counts days within the stint (the established
-        behaviour); "stay" counts days within the whole stay.
+    stay_counter: "detention" counts days within the stint (the default);
+        "stay" counts days within the whole stay.
     keep_empty: keep stints whose clipped day range is empty as one row with
         a null day.
     """

@@ -64,7 +64,7 @@ def same_within_tolerance(got, expected) -> bool:
     return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(g, e))
 
 
-def assert_same(df, sql: str, data_dir: str, approx_cols: tuple[str, ...] = ()):
+def assert_same(df, sql: str, data_dir: str):
     names, expected = duck_rows(sql, data_dir)
     got = df.select(*names).collect() if names else df.collect()
     a, b = normalize(got), normalize(expected)
