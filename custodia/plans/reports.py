@@ -76,9 +76,13 @@ def facility_type_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_persons_by_facility_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct persons per facility and month (exact when small)."""
+    """Approximate distinct persons per facility and month (exact when small).
+
+    Sketches use 2^12 registers (relative standard error about 1.6%), which
+    keeps the per-group state small when many partitions feed one group.
+    """
     df = steps.daily_location_slice(spark, data_dir).withColumn("month", month_start("detention_date"))
-    return approx_distinct_exact_small(df, [C.facility, "month"], C.uid, "persons")
+    return approx_distinct_exact_small(df, [C.facility, "month"], C.uid, "persons", rsd=0.02)
 
 
 def custody_at_extract_end(spark: SparkSession, data_dir: str) -> DataFrame:
