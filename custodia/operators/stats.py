@@ -17,28 +17,59 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _median_by_running_count(c: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Lower median from (keys, _v, _n) value counts by a running count."""
+    w = Window.partitionBy(*keys)
+    run = w.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    c = c.withColumns({"_cum": F.sum("_n").over(run), "_tot": F.sum("_n").over(w)})
+    target = F.floor((F.col("_tot") + 1) / 2)
+    return c.filter((F.col("_cum") >= target) & (F.col("_cum") - F.col("_n") < target)).select(
+        *keys, F.col("_v").alias(name)
+    )
+
+
+MEDIAN_SKETCH_ACCURACY = 10000
+
+
 def lower_median(df: DataFrame, keys: list[str], value: str | Column, name: str = "median") -> DataFrame:
     """Exact median per group, the lower middle value for an even count.
 
-    Rows are first counted per (group, value), so a group holding a large
-    share of the rows is reduced on every partition before the shuffle; the
-    running count over the distinct values then finds the middle without
-    collecting any group into memory.
+    A group may hold a large share of all rows, so no group is sorted whole.
+    A mergeable quantile sketch (partial aggregation) gives each group a
+    narrow value range around the median rank; counting the rows below and
+    within it locates the median, and only the rows inside the range (about
+    0.1% of the group) are ranked. Groups whose range misses the median rank
+    fall back to counting each distinct value and walking a running count.
     """
     v = value if isinstance(value, Column) else F.col(value)
-    c = (
-        df.select(*keys, v.alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    base = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
+    eps = 5.0 / MEDIAN_SKETCH_ACCURACY
+    sketch = F.percentile_approx("_v", [0.5 - eps, 0.5 + eps], MEDIAN_SKETCH_ACCURACY)
+    bounds = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_q")).select(
+        *keys,
+        F.floor((F.col("_n") + 1) / 2).alias("_k"),
+        F.col("_q")[0].alias("_lo"),
+        F.col("_q")[1].alias("_hi"),
     )
-    w = Window.partitionBy(*keys)
-    run = w.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    c = c.withColumns({"_cum": F.sum("_n").over(run), "_tot": F.sum("_n").over(w)})
-    target = F.floor((F.col("_tot") + 1) / 2)
-    return c.filter((F.col("_cum") >= target) & (F.col("_cum") - F.col("_n") < target)).select(
+    tagged = join_null_safe(base, bounds, keys)
+    counts = tagged.groupBy(*keys).agg(
+        F.first("_k").alias("_k"),
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    )
+    hit = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_upto"))
+    inside = join_null_safe(
+        tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(*keys, "_v"),
+        counts.filter(hit).select(*keys, (F.col("_k") - F.col("_below")).alias("_r")),
+        keys,
+    )
+    w = Window.partitionBy(*keys).orderBy("_v")
+    found = inside.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == F.col("_r")).select(
         *keys, F.col("_v").alias(name)
     )
+    missed = counts.filter(~hit).select(*keys)
+    rest = join_null_safe(base, missed, keys, "left_semi").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return found.unionByName(_median_by_running_count(rest, keys, name))
 
 
 def approx_distinct_exact_small(
