@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on keys where null equals null (aggregates keep a null group)."""
+    """Join on keys where null equals null (aggregates keep a null group).
+
+    Right sides here are per-key aggregates. Adaptive execution measures them
+    when their stage completes and broadcasts them when small; otherwise its
+    skew handling splits a hot key of the left side across tasks. A row-count
+    check would instead re-run the plan that feeds the aggregate.
+    """
     r = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
     cond = None
     for k in keys:
