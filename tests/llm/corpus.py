@@ -13,7 +13,7 @@ def sentence(rng: random.Random, words: int) -> str:
 def odd_texts(rng: random.Random) -> list:
     """Null, empty, blank, one word, non-ASCII, symbols only, repeated and very long texts."""
     long_text = sentence(rng, 30_000)
-    return [None, "", "  \n\t ", "word", "Été çà là 漢字 😀", "*** $$$", "same text here now", "same text here now", "a\x0bb\x0cc", long_text]
+    return [None, "", "  \n\t ", "word", "Été çà\xa0là 漢字 😀", "*** $$$", "same text here now", "same text here now", "a\x0bb\x0cc", long_text]
 
 
 def documents(spark, texts, clash: str | None = None):
