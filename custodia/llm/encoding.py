@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Unicode white space, as the tokenizers' own patterns see it.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces that these tokenizers never join: a run of other characters with one
 #: blank before it, or a run of blanks up to that one.
 _PIECE = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
