@@ -8,15 +8,19 @@ column type; the columns are named node / src, dst (and w for weights).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.sources import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node reachable from the
-    node when edges are taken in both directions (label propagation)."""
+    node when edges are taken in both directions (label propagation).
+
+    Rounds end when no label changes."""
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -25,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
     both = cut_lineage(both)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(max_rounds):
+    while True:
         cand = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -42,8 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = new.filter(F.col("_changed")).limit(1).count() > 0
         labels = new.drop("_changed")
         if not changed:
-            break
-    return labels
+            return labels
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -57,7 +60,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     check_every: int = 10,
-    max_rounds: int = 10000,
 ) -> DataFrame:
     """(node, rank): stationary ranks of a damped random walk.
 
@@ -68,7 +70,7 @@ def pagerank(
     x(b) = (1-d)/N + d * sum_a x(a) w(a,b)/out(a), so the rounds iterate x
     with one join and one aggregate and no global sum, and x is normalized
     once at the end. Every check_every rounds the state is checkpointed and
-    the L1 change of the normalized ranks is measured; rounds stop below
+    the L1 change of the normalized ranks is measured; rounds stop only below
     the tolerance.
     """
     e = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -81,7 +83,7 @@ def pagerank(
     base = (1.0 - damping) / n
     x = cut_lineage(node_list.select("node", F.lit(1.0 / n).alias("x")))
     checked = x
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         inflow = (
             x.select(F.col("node").alias("src"), "x")
             .join(share, "src")
@@ -109,13 +111,13 @@ def pagerank(
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def hops_from(nodes: DataFrame, edges: DataFrame, source, max_rounds: int = 100000) -> DataFrame:
+def hops_from(nodes: DataFrame, edges: DataFrame, source) -> DataFrame:
     """(node, hops): length of the shortest directed path from `source`;
     null when unreachable (breadth-first search by rounds)."""
     adj = cut_lineage(edges.select("src", "dst").distinct())
     reached = cut_lineage(nodes.filter(F.col("node") == F.lit(source)).select("node", F.lit(0).alias("hops")))
     frontier = reached
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nxt = (
             frontier.select(F.col("node").alias("src"))
             .join(adj, "src")

@@ -21,7 +21,7 @@ from custodia.operators.stats import (
 )
 from custodia.plans import stays as S
 from custodia.plans import steps
-from custodia.sources import read_table
+from custodia.sources import cut_lineage, read_table
 
 # ---------------------------------------------------------------- populations
 
@@ -54,6 +54,48 @@ def average_daily_population_by_facility_month(spark: SparkSession, data_dir: st
     )
 
 
+def facility_capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average population against the guaranteed minimum of beds, per facility
+    and month.
+
+    Every month between a facility's first and last day with population counts,
+    and every day of it; days without population have no persons. A facility
+    listed with several minimums has the largest.
+    """
+    beds = read_table(spark, data_dir, "facility_list").groupBy(C.facility).agg(
+        F.max("guaranteed_minimum").alias("guaranteed_minimum")
+    )
+    beds = broadcast_if_small(beds.filter(F.col("guaranteed_minimum").isNotNull()))
+    short = F.greatest(F.col("guaranteed_minimum") - F.col("persons"), F.lit(0))
+    held = (
+        facility_daily_population(spark, data_dir)
+        .join(beds, C.facility)
+        .groupBy(C.facility, "guaranteed_minimum", month_start("detention_date").alias("month"))
+        .agg(
+            F.sum("persons").alias("persons"),
+            F.count(F.lit(1)).alias("days"),
+            F.count_if(short > 0).alias("short_days"),
+            F.sum(short).alias("short_beds"),
+        )
+    )
+    held = cut_lineage(held)
+    months = F.explode(F.expr("sequence(min(month), max(month), interval 1 month)")).alias("month")
+    all_months = held.groupBy(C.facility, "guaranteed_minimum").agg(months)
+    minimum, length = F.col("guaranteed_minimum"), F.dayofmonth(F.last_day("month"))
+    counted = all_months.join(held, [C.facility, "guaranteed_minimum", "month"], "left").fillna(0)
+    empty_days = F.when(minimum > 0, length - F.col("days")).otherwise(0)
+    adp = F.col("persons") / length
+    return counted.select(
+        C.facility,
+        "month",
+        "guaranteed_minimum",
+        adp.alias("adp"),
+        F.when(minimum != 0, adp / minimum).alias("utilization"),
+        (F.col("short_days") + empty_days).cast("bigint").alias("days_below"),
+        (F.col("short_beds") + empty_days * minimum).cast("bigint").alias("unused_bed_days"),
+    )
+
+
 def peak_facility_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest daily population per facility and the first day it was reached."""
     fdp = facility_daily_population(spark, data_dir)

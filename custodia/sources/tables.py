@@ -33,14 +33,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for state that must outlive a job.
+
+    The default warehouse folder is local to each machine, so nothing stands in
+    for a missing spark.checkpoint.dir.
+    """
+    d = checkpoint_dir(spark)
+    if not d:
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+    return d.rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the checkpoint folder and return it.
 
     Iterative jobs call this every few rounds so that their plans stay
     short and a lost executor is recovered from the checkpoint instead of
     the whole lineage. Without spark.checkpoint.dir the DataFrame is
-    persisted to memory and disk instead, which keeps the plan short but
-    recomputes from the lineage if an executor is lost.
+    persisted to memory and disk instead. That keeps the whole lineage in the
+    plan and recomputes from it if an executor is lost.
     """
     if checkpoint_dir(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
