@@ -197,7 +197,9 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     cut = long_.join(edges, F.col("digest").eqNullSafe(F.col("d")) & F.col("id").eqNullSafe(F.col("i")))
     bytes_ = F.substring("text", F.col("from").cast("int") + 1, (F.col("to") - F.col("from")).cast("int")).alias("bytes")
     slices = stored(cut.select("digest", "core", "wide", "from", bytes_), "slices")
-    sorted_ = slices.filter("not wide").repartition("core").sortWithinPartitions("core")
+    # A fixed number of partitions: sorting takes long for its few bytes, so they must not be merged.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_ = slices.filter("not wide").repartition(parts, "core").sortWithinPartitions("core")
     edge = sorted_.mapInArrow(_covered, "digest binary, from long, to long")
 
     strings = slices.filter("wide").mapInArrow(_string_hashes, "digest binary, core long, hash long, from long")
