@@ -133,11 +133,12 @@ def repeated_starts(places: list[tuple[bytes, int]], slices: list[bytes]) -> lis
     base = np.array([(number.setdefault(text, len(number)) << 40) + start for text, start in places])
     place = np.repeat(base - first, lengths + 1) + np.arange(len(data))
     order = suffix_array(data)
-    heads = np.flatnonzero(~long_common_prefixes(data, order, LENGTH)[order])
+    # Later offsets have fewer than LENGTH bytes left in their slice.
+    left = np.repeat(first + lengths, lengths + 1) - np.arange(len(data))
+    heads = np.flatnonzero(~long_common_prefixes(data, order, LENGTH, left >= LENGTH)[order])
     low, high = (best.reduceat(place[order], heads) for best in (np.minimum, np.maximum))
     repeated = np.empty(len(data), dtype=bool)
     repeated[order] = np.repeat(low < high, np.diff(np.append(heads, len(order))))
-    # Later offsets have fewer than LENGTH bytes left in their slice.
     return [np.flatnonzero(repeated[f : f + n - LENGTH + 1]) for f, n in zip(first, lengths)]
 
 
@@ -190,6 +191,8 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     copied = copied.filter("n > 1").select("digest", F.lit(0).cast("long").alias("from"), "to")
 
     kinds = shared.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("digest", "from", "to", "id")).alias("place"))
+    # Stored, so that a block with very many places is joined as a skewed key and split.
+    kinds = stored(kinds, "kinds")
     whole = shared.join(kinds.filter("places > 1").select("core", "whole"), ["core", "whole"]).select("digest", "from", "to")
     several = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     edges = kinds.join(several, "core").select("core", (F.col("kinds") > SHARED_WIDELY).alias("wide"), "place.*")

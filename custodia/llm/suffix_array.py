@@ -114,32 +114,34 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost[_ranked(names)])
 
 
-def long_common_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
+def long_common_prefixes(text: np.ndarray, order: np.ndarray, least: int, asked: np.ndarray | None = None) -> np.ndarray:
     """For each position of the text: does its suffix share `least` symbols with the one sorted before it?
 
     From one text position to the next, this common prefix shrinks by one symbol
     at most. It is measured at every STRIDE-th position, and at others only where
-    that leaves the answer open.
+    that leaves the answer open. `asked` marks the positions of interest; the
+    answer is no for all others. Symbols are below 65,535.
     """
     before = np.full(len(text), -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.append(text, np.arange(least + STRIDE + 8) % 2 + text.max() + 1).astype(np.uint16)
+    asked = before >= 0 if asked is None else asked & (before >= 0)
+    padded = np.append(text, np.arange(least + STRIDE + 8) % 2 + text.max() + 1).astype(np.uint64)
+    # Four symbols in one number are compared at once.
+    fours = padded[:-3] << np.uint64(48) | padded[1:-2] << np.uint64(32) | padded[2:-1] << np.uint64(16) | padded[3:]
 
     def shares(positions: np.ndarray, wanted: int) -> np.ndarray:
-        alive = np.flatnonzero(before[positions] >= 0)
-        a, b = positions[alive], before[positions[alive]]
-        for k in range(wanted):
-            if not len(a):
-                break
-            match = padded[a + k] == padded[b + k]
+        """The positions that share `wanted` symbols."""
+        steps = [(fours, k) for k in range(0, wanted - 3, 4)] + [(padded, k) for k in range(wanted - wanted % 4, wanted)]
+        a, b = positions, before[positions]
+        for symbols, k in steps:
+            match = symbols[a + k] == symbols[b + k]
             if not match.all():
-                alive, a, b = alive[match], a[match], b[match]
-        out = np.zeros(len(positions), dtype=bool)
-        out[alive] = True
-        return out
+                a, b = a[match], b[match]
+        return a
 
+    sure = np.zeros(-(-len(text) // STRIDE), dtype=bool)
     measured = np.arange(0, len(text), STRIDE)
-    sure = np.repeat(shares(measured, least + STRIDE - 1), STRIDE)[: len(text)]
-    unsure = np.flatnonzero(~sure)
-    sure[unsure] = shares(unsure, least)
-    return sure
+    sure[shares(measured[asked[measured]], least + STRIDE - 1) // STRIDE] = True
+    found = np.repeat(sure, STRIDE)[: len(text)] & asked
+    found[shares(np.flatnonzero(asked & ~found), least)] = True
+    return found
