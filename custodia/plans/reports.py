@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from custodia.columns import COLUMNS as C
 from custodia.functions import month_start, week_start
 from custodia.operators.facilities import broadcast_if_small
+from custodia.operators.population import daily_head_counts, first_new_day
 from custodia.operators.stats import (
     approx_distinct_exact_small,
     join_null_safe,
@@ -28,21 +29,21 @@ from custodia.sources import cut_lineage, read_table
 
 def facility_daily_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons held and stint-days per facility and day."""
-    return steps.daily_location_slice(spark, data_dir).groupBy(C.facility, "detention_date").agg(
-        F.count_distinct(C.uid).alias("persons"), F.count(F.lit(1)).alias("stint_days")
-    )
+    return _head_counts(steps.location_spans(steps.deduped_stints(spark, data_dir)), [C.facility])
+
 
+def _head_counts(spans: DataFrame, keys: list[str]) -> DataFrame:
+    return daily_head_counts(spans, keys, C.uid, C.in_date, "last_detention_date")
 
-def _slice_with_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _spans_with_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = broadcast_if_small(steps.facilities(spark, data_dir).select(C.facility, "state", "type_grouped"))
-    return steps.daily_location_slice(spark, data_dir).join(dim, C.facility, "left")
+    return steps.location_spans(steps.deduped_stints(spark, data_dir)).join(dim, C.facility, "left")
 
 
 def state_daily_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons held per state and day; unknown facilities under a null state."""
-    return _slice_with_dimension(spark, data_dir).groupBy("state", "detention_date").agg(
-        F.count_distinct(C.uid).alias("persons")
-    )
+    return _head_counts(_spans_with_dimension(spark, data_dir), ["state"]).drop("stint_days")
 
 
 def average_daily_population_by_facility_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +110,9 @@ def peak_facility_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_type_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily population by grouped facility type, with its share of the day."""
-    df = _slice_with_dimension(spark, data_dir)
-    by_type = df.groupBy("type_grouped", "detention_date").agg(F.count_distinct(C.uid).alias("persons"))
-    by_day = df.groupBy("detention_date").agg(F.count_distinct(C.uid).alias("_day_persons"))
+    spans = cut_lineage(_spans_with_dimension(spark, data_dir).select("type_grouped", C.uid, C.in_date, "last_detention_date"))
+    by_type = _head_counts(spans, ["type_grouped"])
+    by_day = _head_counts(spans, []).select("detention_date", F.col("persons").alias("_day_persons"))
     return by_type.join(by_day, "detention_date").select(
         "type_grouped", "detention_date", "persons", (F.col("persons") / F.col("_day_persons")).alias("share")
     )
@@ -123,7 +124,9 @@ def approx_distinct_persons_by_facility_month(spark: SparkSession, data_dir: str
     Sketches use 2^12 registers (relative standard error about 1.6%), which
     keeps the per-group state small when many partitions feed one group.
     """
-    df = steps.daily_location_slice(spark, data_dir).withColumn("month", month_start("detention_date"))
+    spans = steps.location_spans(steps.deduped_stints(spark, data_dir))
+    months = F.sequence(month_start(C.in_date), month_start("last_detention_date"), F.expr("interval 1 month"))
+    df = spans.select(C.facility, C.uid, F.explode(months).alias("month"))
     return approx_distinct_exact_small(df, [C.facility, "month"], C.uid, "persons", rsd=0.02)
 
 
@@ -387,7 +390,9 @@ def person_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col(C.out_ts).isNull()).alias("open_now"),
         F.max(F.coalesce(F.col(C.stay_reason) == C.removed, F.lit(False))).alias("ever_removed"),
     )
-    days = steps.location_slice(d).groupBy(C.uid).agg(F.count_distinct("detention_date").alias("days_held"))
+    spans = steps.location_spans(d).withColumn("_new", first_new_day([C.uid], C.in_date, "last_detention_date"))
+    new_days = F.greatest(F.datediff("last_detention_date", "_new") + 1, F.lit(0))
+    days = spans.groupBy(C.uid).agg(F.sum(new_days).alias("days_held"))
     return per.join(days, C.uid, "left").select(
         C.uid, "stays", "stints", "facilities",
         F.coalesce("days_held", F.lit(0)).alias("days_held"),

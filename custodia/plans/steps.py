@@ -263,11 +263,16 @@ def observation_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def location_spans(deduped: DataFrame) -> DataFrame:
+    """First and last day of every stint that holds a day, before any consistency rule."""
+    df = pops.last_occupied_day(pops.censor_open_intervals(deduped, C), C)
+    df = df.select(C.uid, C.detention_id, C.facility, C.in_ts, C.out_ts, C.in_date, "last_detention_date")
+    return df.filter(F.col(C.in_date) <= F.col("last_detention_date"))
+
+
 def location_slice(deduped: DataFrame) -> DataFrame:
     """Where each person was on each day, before any consistency rule."""
-    df = pops.censor_open_intervals(deduped, C)
-    df = pops.last_occupied_day(df, C)
-    df = pops.expand_to_days(df.select(C.uid, C.detention_id, C.facility, C.in_ts, C.out_ts, C.in_date, "last_detention_date"), C)
+    df = pops.expand_to_days(location_spans(deduped), C)
     return df.select(
         C.uid,
         C.detention_id,
