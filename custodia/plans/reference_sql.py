@@ -513,6 +513,31 @@ SELECT first_facility, count(*) AS stays, avg(days) AS mean_days, quantile_disc(
        max(days) AS max_days
 FROM closed GROUP BY ALL"""
 
+STAY_OUTCOME_TRANSITIONS_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
+latest AS (SELECT stay_id, max(detention_book_in_date_time) AS book_in FROM keyed GROUP BY stay_id),
+final AS (
+  SELECT k.stay_id,
+    coalesce(min(stay_release_reason) FILTER (WHERE stay_release_reason <> 'Transferred'),
+             min(detention_release_reason) FILTER (WHERE detention_release_reason <> 'Transferred'),
+             min(stay_release_reason)) AS outcome,
+    min(detention_facility_code) AS code
+  FROM keyed k JOIN latest l
+    ON k.stay_id = l.stay_id AND k.detention_book_in_date_time IS NOT DISTINCT FROM l.book_in
+  GROUP BY k.stay_id
+),
+outcomes AS (
+  SELECT s.unique_identifier, s.stay_id, s."end", CASE WHEN s."end" IS NOT NULL THEN f.outcome END AS outcome,
+    (SELECT min(type_grouped) FROM facility_list l WHERE l.detention_facility_code = f.code) AS facility_type,
+    row_number() OVER (PARTITION BY s.unique_identifier ORDER BY s.start, s.stay_id) AS nth
+  FROM stays s JOIN final f USING (stay_id)
+),
+counted AS (
+  SELECT a.facility_type, a.outcome, b.stay_id IS NOT NULL AS followed, b.outcome AS next_outcome, count(*) AS stays
+  FROM outcomes a LEFT JOIN outcomes b ON a.unique_identifier = b.unique_identifier AND b.nth = a.nth + 1
+  WHERE a."end" IS NOT NULL GROUP BY ALL
+)
+SELECT *, stays / sum(stays) OVER (PARTITION BY facility_type, outcome) AS share FROM counted"""
+
 STAY_SURVIVAL_BY_COHORT_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
 c AS (SELECT *, (SELECT max(stay_book_in_date_time) FROM keyed) AS cutoff FROM stays)
 SELECT CAST(date_trunc('month', start) AS DATE) AS cohort_month, count(*) AS stays,
@@ -651,6 +676,7 @@ ORACLE_SQL.update({
     "stints_per_stay_histogram": STINTS_PER_STAY_HISTOGRAM_SQL,
     "update_arrival_lag": UPDATE_ARRIVAL_LAG_SQL,
     "stay_length_by_facility": STAY_LENGTH_BY_FACILITY_SQL,
+    "stay_outcome_transitions": STAY_OUTCOME_TRANSITIONS_SQL,
     "stay_survival_by_cohort": STAY_SURVIVAL_BY_COHORT_SQL,
     "stay_outcomes_by_country": STAY_OUTCOMES_BY_COUNTRY_SQL,
     "readmission_after_release": READMISSION_AFTER_RELEASE_SQL,
