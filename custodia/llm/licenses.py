@@ -1,10 +1,11 @@
 """Find licence texts and notices by a positional index of rare words.
 
-The index maps each word of the licence templates to its places there. A file is
-looked up by those of its licence words that are rarest in the corpus. Each
-place gives the position at which the template would start in the file; where
-several rare words agree on a start, the template is compared word by word. It
-counts only if its mandatory key phrase stands there too.
+The index maps words of the licence templates to their places there. Every
+template is looked up by its own places with the rarest words in the corpus, so
+licences in one file don't compete. Each place gives the position at which the
+template would start in the file; where several rare words agree on a start, the
+template is compared word by word. It counts only if its mandatory key phrase
+stands there too.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ TEMPLATES = (
     ("unlicense", "free and unencumbered software released into the public domain", "this is free and unencumbered software released into the public domain"),
 )
 
-#: Different licence words, rarest first, that a file is looked up by.
-LOOKED_UP = 24
 #: Rare words that must agree on a start.
 AGREEING = 2
 #: Least share of a template's words at their places.
@@ -71,26 +70,28 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class LicenseIndex:
-    """Postings of the template words, with their weights."""
+    """Postings of each template's rarest words.
+
+    A template has so many places in the index that AGREEING of them match
+    wherever LEAST_SCORE of its words do. No such stretch is missed.
+    """
 
     def __init__(self, rarity: dict[bytes, float], templates=TEMPLATES):
-        self.rarity = rarity
         self.templates = [(label, key.encode().split(), text.encode().split()) for label, key, text in templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, _, text) in enumerate(self.templates):
-            for position, word in enumerate(text):
-                self.postings[word].append((t, position))
+            must_match = sum(matched / len(text) < LEAST_SCORE for matched in range(len(text)))
+            rarest = sorted(range(len(text)), key=lambda p: (-rarity.get(text[p], math.inf), p))
+            for position in rarest[: len(text) - must_match + AGREEING]:
+                self.postings[text[position]].append((t, position))
 
     def find(self, words: list[bytes], present: set[bytes]) -> tuple[set[str], float]:
         """Labels of the licences in a file, and the share of words that the best one matches."""
-        rare = sorted(self.postings.keys() & present, key=lambda w: (-self.rarity.get(w, math.inf), w))[:LOOKED_UP]
-        # A template can only be found if enough of its own words are among them.
-        touched = Counter(t for w in rare for t in {t for t, _ in self.postings[w]})
-        wanted = {t for t, n in touched.items() if n >= AGREEING and set(self.templates[t][1]) <= present}
+        wanted = {t for t, (_, key, _) in enumerate(self.templates) if present.issuperset(key) and phrase_places(words, key)}
         if not wanted:
             return set(), 0.0
         starts: Counter[tuple[int, int]] = Counter()
-        for word in rare:
+        for word in self.postings.keys() & present:
             if places := [(t, p) for t, p in self.postings[word] if t in wanted]:
                 for at in phrase_places(words, [word]):
                     starts.update((t, at - p) for t, p in places)
