@@ -161,6 +161,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return groups.mapInArrow(_links(max_bits), "a long, b long").distinct()
 
 
+def _components(rows: DataFrame, first, max_bits: int) -> DataFrame:
+    """Each distinct `print` of the rows, and the `lowest` value of `first` in its near-duplicate group."""
+    firsts = stored(rows.groupBy("print").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    roots = component_roots(fingerprint_links(firsts.select("print"), max_bits))
+    members = roots.select(F.col("node").alias("print"), "root").join(firsts, "print")
+    lowest = members.groupBy("root").agg(F.min("first").alias("lowest"))
+    moved = members.join(lowest, "root").select("print", "lowest")
+    return firsts.join(moved, "print", "left").select("print", F.coalesce("lowest", "first").alias("lowest"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -171,32 +181,38 @@ def near_duplicates(
     """The id, `fingerprint` (16 hex digits) and `component_id` of every document.
 
     Documents are linked if their fingerprints differ in `max_bits` bits or
-    fewer; component_id is the smallest id that links reach. Null, empty and
+    fewer; component_id is the smallest id that links reach, and null only if
+    all these ids are null. Null, empty and
     blank texts have fingerprint zero and are linked like any others. Repeated
     rows are returned as often as they occur. An empty table gives no rows.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), fingerprint_column(text_col, shingle_words).alias("print")), "fingerprints")
-    firsts = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = component_roots(fingerprint_links(firsts.select("print"), max_bits))
-    members = roots.select(F.col("node").alias("print"), "root").join(firsts, "print")
-    lowest = members.groupBy("root").agg(F.min("first").alias("lowest"))
-    moved = members.join(lowest, "root").select("print", "lowest")
-    components = firsts.join(moved, "print", "left").select("print", F.coalesce("lowest", "first").alias("component_id"))
+    components = _components(rows, F.col("id"), max_bits).withColumnRenamed("lowest", "component_id")
     return rows.join(components, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Of rows that repeat an id, one stays.
+    Every group keeps exactly one row, also if ids are null or repeated. A null
+    id comes after all others; equal ids are ordered by a hash of the whole row.
     """
-    found = near_duplicates(docs, id_col, text_col, **options)
-    kept = found.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    rows = packed(docs, _id=F.col(id_col)).join(kept, "_id")
-    first = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64("row")))
-    return unpacked(rows.withColumn("_first", first).filter("_first = 1"))
+    keyed = packed(docs, _id=F.col(id_col), _text=F.col(text_col)).withColumn("_key", F.xxhash64("row"))
+    rows = stored(keyed.select("_id", "_key", fingerprint_column("_text", shingle_words).alias("print")), "fingerprints")
+    first = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_key")
+    kept = _components(rows, first, max_bits).select(F.col("lowest._id").alias("_kept"), F.col("lowest._key").alias("_row")).distinct()
+    found = keyed.join(kept, F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_key") == F.col("_row")))
+    # Only rows that are alike in every column are left to choose from.
+    nth = F.row_number().over(Window.partitionBy("_key", "_id").orderBy("_key"))
+    return unpacked(found.withColumn("_nth", nth).filter("_nth = 1"))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_components_of_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.values()))
 
 
+def test_groups_with_null_or_repeated_ids_keep_one_row(spark):
+    rng = random.Random(33)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (None, e), (9, e), (8, e)]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (8, e)], key=str)
+
+
 def test_links_of_a_large_group_are_whole_and_few(spark, monkeypatch):
     monkeypatch.setattr(module, "TILE", 16)
     rng = random.Random(11)
