@@ -43,8 +43,9 @@ def lower_median(df: DataFrame, keys: list[str], value: str | Column, name: str
     A group may hold a large share of all rows, so no group is sorted whole.
     A mergeable quantile sketch (partial aggregation) gives each group a
     narrow value range around the median rank; counting the rows below and
-    within it locates the median, and only the rows inside the range (about
-    0.1% of the group) are ranked. Groups whose range misses the median rank
+    within it locates the median. The rows inside the range (about 0.1% of the
+    group, or all that tie at the median) are counted by value, and a running
+    count over these values finds the median. Groups whose range misses the median rank
     fall back to counting each distinct value and walking a running count.
     """
     v = value if isinstance(value, Column) else F.col(value)
@@ -69,10 +70,11 @@ def lower_median(df: DataFrame, keys: list[str], value: str | Column, name: str
         counts.filter(hit).select(*keys, (F.col("_k") - F.col("_below")).alias("_r")),
         keys,
     )
-    w = Window.partitionBy(*keys).orderBy("_v")
-    found = inside.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == F.col("_r")).select(
-        *keys, F.col("_v").alias(name)
-    )
+    values = inside.groupBy(*keys, "_r", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    run = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    found = values.withColumn("_cum", F.sum("_n").over(run)).filter(
+        (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_n") < F.col("_r"))
+    ).select(*keys, F.col("_v").alias(name))
     missed = counts.filter(~hit).select(*keys)
     rest = join_null_safe(base, missed, keys, "left_semi").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
     return found.unionByName(_median_by_running_count(rest, keys, name))

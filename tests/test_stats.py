@@ -24,6 +24,17 @@ def test_lower_median_with_a_hot_group(spark):
     assert got == {k: brute_lower_median(v) for k, v in groups.items()}
 
 
+def test_tied_rows_are_counted_before_values_are_ordered(spark):
+    rows = [("hot", 3)] * 5000 + [("hot", 1)] * 10 + [("hot", 9)] * 20 + [("b", 2), ("b", 4)]
+    medians = lower_median(spark.createDataFrame(rows, "k string, v long"), ["k"], "v", "m")
+    assert {r.k: r.m for r in medians.collect()} == {"hot": 3, "b": 2}
+    plan = medians._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [line.lstrip(" :+-").split(" ")[0] for line in plan]
+    windows = [i for i, step in enumerate(steps) if step == "Window"]
+    below = [next(s for s in steps[i:] if s not in ("Window", "Project")) for i in windows]
+    assert below and set(below) == {"Aggregate"}
+
+
 def test_distinct_counts_are_exact_for_small_groups(spark):
     rows = [("a", i % 50) for i in range(500)] + [("b", 1), ("b", 1), (None, 2)]
     df = spark.createDataFrame(rows, "k string, u long")
