@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from custodia.llm.encoding import shared_encoder, tokenizer_path
-from custodia.llm.frames import stored
+from custodia.llm.frames import new_folder
 from custodia.sources.tables import read_table
 
 #: A run of characters other than Unicode white space.
@@ -35,7 +35,23 @@ WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 #: A block ends with the text that reaches one of these sizes.
 BLOCK_WORDS, BLOCK_DISTINCT = 1 << 22, 1 << 19
 #: Shares that the distinct words are dealt into; each is encoded by one task.
-SHARES = 4096
+SHARES = 2048
+
+
+def stored_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Write a table to the shared folder in files by `key` and read it back.
+
+    A later join on the key then leaves these rows where they are. The table
+    stands in the catalog only until it is read.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "buckets")
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", folder).option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return table
 
 
 def _compressed(numbers: np.ndarray) -> bytes:
@@ -152,13 +168,8 @@ def encode_by_words(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
     kind = docs.schema[id_col].dataType
     doc_type = pa.schema(docs.select(id_col).limit(0).toArrow().schema).field(0).type
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    blocks = stored(
-        texts.mapInArrow(
-            _block_cutter(doc_type),
-            f"block long, docs array<{kind.simpleString()}>, sizes array<int>, places binary, shares binary, n_words int, dealt array<struct<share int, words string>>",
-        ),
-        "word-blocks",
-    )
+    schema = f"block long, docs array<{kind.simpleString()}>, sizes array<int>, places binary, shares binary, n_words int, dealt array<struct<share int, words string>>"
+    blocks = stored_in_buckets(texts.mapInArrow(_block_cutter(doc_type), schema), "block")
     dealt = blocks.select("block", F.inline("dealt")).repartition("share").sortWithinPartitions("share")
     encoded = dealt.mapInArrow(_word_encoder(shared_encoder(spark, tokenizer_file)), "block long, share int, n_ids int, ids binary")
     # A block gets one answer for each share at most.
