@@ -17,7 +17,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,18 +122,18 @@ def count_words(docs: DataFrame, least_chars: int = 6, text_col: str = "text") -
     return docs.select(F.col(text_col).alias("text")).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs_in_index(rows: pd.DataFrame) -> pd.DataFrame:
+def _pairs_in_index(table: pa.Table) -> pa.Table:
     """All pairs of one group: its rows are the index's words, and the words to look up."""
-    from_start = bool(rows["from_start"].iloc[0])
-    turned = rows["word"].str[::-1] if from_start else rows["word"]
-    kept = rows.assign(turned=turned).sort_values("turned", key=lambda c: c.map(lambda w: w.encode("utf-32-be")))
-    held, asked = kept[~kept["asks"]], kept[kept["asks"]]
-    if not len(held) or not len(asked):
-        return pd.DataFrame({"word": [], "near": [], "near_n": []})
-    half = asked["word"].str.len().to_numpy() // 2
-    free = asked["word"].str.len().to_numpy() - half if from_start else half
-    a, b = WordIndex(held["turned"].tolist()).near(asked["turned"].tolist(), free)
-    return pd.DataFrame({"word": asked["word"].to_numpy()[a], "near": held["word"].to_numpy()[b], "near_n": held["n"].to_numpy()[b]})
+    from_start = table["from_start"][0].as_py()
+    rows = sorted((w[::-1] if from_start else w, n, asks) for w, n, asks in zip(*(table[c].to_pylist() for c in ("word", "n", "asks"))))
+    held, asked = [r for r in rows if not r[2]], [r[0] for r in rows if r[2]]
+    a = b = np.zeros(0, np.int64)
+    if held and asked:
+        size = np.array([len(w) for w in asked])
+        a, b = WordIndex([r[0] for r in held]).near(asked, size - size // 2 if from_start else size // 2)
+    turn = -1 if from_start else 1
+    found = [asked[i][::turn] for i in a], [held[i][0][::turn] for i in b], [held[i][1] for i in b]
+    return pa.table([pa.array(c, k) for c, k in zip(found, (pa.string(), pa.string(), pa.int64()))], names=["word", "near", "near_n"])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     held = held.join(parts, keys, "left").withColumn("part", F.coalesce(1 + F.pmod(F.xxhash64("word"), "parts"), F.lit(0)).cast("int"))
     asked = asked.join(parts, keys, "left").withColumn("part", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.col("parts")))))
     both = held.unionByName(asked).withColumn("group", F.pmod(F.xxhash64("half"), F.lit(groups)))
-    return both.select("word", "n", "asks", "from_start", "group", "part").groupBy("from_start", "group", "part").applyInPandas(_pairs_in_index, "word string, near string, near_n long")
+    return both.select("word", "n", "asks", "from_start", "group", "part").groupBy("from_start", "group", "part").applyInArrow(_pairs_in_index, "word string, near string, near_n long")
 
 
 def spelling_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
