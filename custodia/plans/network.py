@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.columns import COLUMNS as C
 from custodia.operators import graph
+from custodia.operators.exposure import trace_exposure
 from custodia.plans import stays as S
 from custodia.plans import steps
 from custodia.sources import cut_lineage
@@ -88,3 +91,16 @@ def merge_transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("reason", last).alias("reason"),
         F.count(F.lit(1)).alias("stays"),
     ).select("period_id", C.uid, "period_start", "period_end", "reason", "stays")
+
+
+#: When the busiest facility becomes exposed in trace_facility_exposure.
+EXPOSED_SINCE = dt.datetime(2024, 1, 1)
+
+
+def trace_facility_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stints that an infection at the busiest facility could have reached, and when."""
+    stints = cut_lineage(steps.deduped_stints(spark, data_dir).select(C.detention_id, C.uid, C.facility, C.in_ts, C.out_ts))
+    hub = stints.groupBy(C.facility).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), C.facility).first()
+    visits = stints.toDF("id", "person", "place", "start", "end")
+    reached = trace_exposure(visits, hub[C.facility] if hub else "", EXPOSED_SINCE)
+    return reached.toDF(C.detention_id, C.uid, C.facility, "exposed_at")

@@ -538,6 +538,36 @@ counted AS (
 )
 SELECT *, stays / sum(stays) OVER (PARTITION BY facility_type, outcome) AS share FROM counted"""
 
+STAY_OUTCOME_INCIDENCE_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
+latest AS (SELECT stay_id, max(detention_book_in_date_time) AS book_in FROM keyed GROUP BY stay_id),
+final AS (
+  SELECT k.stay_id,
+    coalesce(min(stay_release_reason) FILTER (WHERE stay_release_reason <> 'Transferred'),
+             min(detention_release_reason) FILTER (WHERE detention_release_reason <> 'Transferred'),
+             min(stay_release_reason)) AS outcome
+  FROM keyed k JOIN latest l
+    ON k.stay_id = l.stay_id AND k.detention_book_in_date_time IS NOT DISTINCT FROM l.book_in
+  GROUP BY k.stay_id
+),
+cut AS (SELECT max(stay_book_in_date_time) AS cutoff FROM keyed),
+lengths AS (
+  SELECT year(start) AS cohort_year, outcome, "end" IS NOT NULL AND "end" <= cutoff AS closed,
+    CAST(floor(epoch(CASE WHEN "end" <= cutoff THEN "end" ELSE cutoff END - start) / 86400) AS INT) AS days
+  FROM stays JOIN final USING (stay_id), cut WHERE "end" IS NULL OR "end" >= start
+),
+ends AS (SELECT cohort_year, days, count(*) AS e FROM lengths WHERE closed GROUP BY ALL),
+risks AS (
+  SELECT *, (SELECT count(*) FROM lengths l WHERE l.cohort_year = ends.cohort_year AND l.days >= ends.days) AS n FROM ends
+),
+survival AS (
+  SELECT *, coalesce((SELECT product(1 - p.e / p.n) FROM risks p WHERE p.cohort_year = r.cohort_year AND p.days < r.days), 1) AS s
+  FROM risks r
+),
+ended AS (SELECT cohort_year, outcome, days, count(*) AS ended FROM lengths WHERE closed GROUP BY ALL)
+SELECT cohort_year, outcome, days, n AS at_risk, ended,
+  sum(s * ended / n) OVER (PARTITION BY cohort_year, outcome ORDER BY days) AS incidence
+FROM ended JOIN survival USING (cohort_year, days)"""
+
 STAY_SURVIVAL_BY_COHORT_SQL = _with(KEYED_CTE) + STAYS_CTE + """,
 c AS (SELECT *, (SELECT max(stay_book_in_date_time) FROM keyed) AS cutoff FROM stays)
 SELECT CAST(date_trunc('month', start) AS DATE) AS cohort_month, count(*) AS stays,
@@ -677,6 +707,7 @@ ORACLE_SQL.update({
     "update_arrival_lag": UPDATE_ARRIVAL_LAG_SQL,
     "stay_length_by_facility": STAY_LENGTH_BY_FACILITY_SQL,
     "stay_outcome_transitions": STAY_OUTCOME_TRANSITIONS_SQL,
+    "stay_outcome_incidence": STAY_OUTCOME_INCIDENCE_SQL,
     "stay_survival_by_cohort": STAY_SURVIVAL_BY_COHORT_SQL,
     "stay_outcomes_by_country": STAY_OUTCOMES_BY_COUNTRY_SQL,
     "readmission_after_release": READMISSION_AFTER_RELEASE_SQL,

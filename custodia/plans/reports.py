@@ -329,24 +329,11 @@ def stay_outcomes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a person's stay outcomes follow one another, per facility type.
 
-    A stay's outcome is a reason other than a transfer in its rows with the
-    latest book-in: the stay's own, else the stint's. Failing both it is
-    'Transferred' if the stay says so. Open stays have none. The facility type is
-    that of the facility in these rows. Each closed stay counts once, with the
-    outcome of the person's next stay if there is one.
+    The facility type is that of the facility in the stay's final rows. Each
+    closed stay counts once, with the outcome of the person's next stay if there
+    is one.
     """
-    keyed = steps.keyed_stints(spark, data_dir)
-    final_reason = lambda c: F.min(F.when(F.col(c) != C.transferred, F.col(c)))
-    by_book_in = keyed.groupBy(C.uid, C.stay_id, C.in_ts).agg(
-        final_reason(C.stay_reason).alias("stay"),
-        final_reason(C.reason).alias("stint"),
-        F.max(F.when(F.col(C.stay_reason) == C.transferred, F.col(C.stay_reason))).alias("transfer"),
-        F.min(C.facility).alias("code"),
-    )
-    final = by_book_in.groupBy(C.uid, C.stay_id).agg(F.max(F.struct(C.in_ts, "stay", "stint", "transfer", "code")).alias("f"))
-    final = final.select(C.uid, C.stay_id, F.coalesce("f.stay", "f.stint", "f.transfer").alias("outcome"), "f.code")
-    stays = S.stays_from_keyed(keyed).join(final, [C.uid, C.stay_id])
-    stays = stays.withColumn("outcome", F.when(F.col("end").isNotNull(), F.col("outcome")))
+    stays = S.stay_outcomes(steps.keyed_stints(spark, data_dir))
     order = Window.partitionBy(C.uid).orderBy("start", C.stay_id)
     closed = stays.select(
         "code",

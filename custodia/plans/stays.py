@@ -47,6 +47,29 @@ def final_stint_values(deduped: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def stay_outcomes(keyed: DataFrame, *attributes: str) -> DataFrame:
+    """The stays of stays_from_keyed with their outcome, facility `code` and attributes.
+
+    All come from a stay's final rows, those with the latest book-in. The
+    outcome is a reason other than a transfer: the stay's own, else the stint's.
+    Failing both it is 'Transferred' if the stay says so. Open stays have none.
+    The code and the attributes are the smallest non-null values.
+    """
+    final_reason = lambda c: F.min(F.when(F.col(c) != C.transferred, F.col(c)))
+    by_book_in = keyed.groupBy(C.uid, C.stay_id, C.in_ts).agg(
+        final_reason(C.stay_reason).alias("stay"),
+        final_reason(C.reason).alias("stint"),
+        F.max(F.when(F.col(C.stay_reason) == C.transferred, F.col(C.stay_reason))).alias("transfer"),
+        F.min(C.facility).alias("code"),
+        *[F.min(a).alias(a) for a in attributes],
+    )
+    row = F.struct(C.in_ts, "stay", "stint", "transfer", "code", *attributes)
+    final = by_book_in.groupBy(C.uid, C.stay_id).agg(F.max(row).alias("f"))
+    final = final.select(C.uid, C.stay_id, F.coalesce("f.stay", "f.stint", "f.transfer").alias("outcome"), "f.code", *[f"f.{a}" for a in attributes])
+    stays = stays_from_keyed(keyed).join(final, [C.uid, C.stay_id])
+    return stays.withColumn("outcome", F.when(F.col("end").isNotNull(), F.col("outcome")))
+
+
 def days_between(start: str, end: str):
     """Length in days from the seconds between two timestamps."""
     return F.timestamp_diff("SECOND", F.col(start), F.col(end)) / F.lit(86400.0)
