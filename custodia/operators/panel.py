@@ -8,7 +8,7 @@ passing through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodia.columns import COLUMNS, HistoryColumns, PanelOptions
@@ -24,11 +24,12 @@ def latest_out_date(df: DataFrame, cols: HistoryColumns = COLUMNS):
 
 
 def censor_open_intervals(
-    df: DataFrame, cols: HistoryColumns = COLUMNS, filled: str | None = None
+    df: DataFrame, cols: HistoryColumns = COLUMNS, filled: str | None = None, latest: Column | None = None
 ) -> DataFrame:
-    """A null book-out date becomes the table's latest book-out date."""
+    """A null book-out date becomes `latest`, by default the table's latest book-out date."""
     target = filled or cols.out_date
-    return df.withColumn(target, F.coalesce(F.col(cols.out_date), latest_out_date(df, cols)))
+    latest = latest_out_date(df, cols) if latest is None else latest
+    return df.withColumn(target, F.coalesce(F.col(cols.out_date), latest))
 
 
 def last_occupied_day(

@@ -7,7 +7,7 @@ its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.columns import COLUMNS as C
@@ -263,9 +263,12 @@ def observation_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def location_spans(deduped: DataFrame) -> DataFrame:
-    """First and last day of every stint that holds a day, before any consistency rule."""
-    df = pops.last_occupied_day(pops.censor_open_intervals(deduped, C), C)
+def location_spans(deduped: DataFrame, latest: Column | None = None) -> DataFrame:
+    """First and last day of every stint that holds a day, before any consistency rule.
+
+    Open stints last until `latest`, by default the latest book-out date of the stints.
+    """
+    df = pops.last_occupied_day(pops.censor_open_intervals(deduped, C, latest=latest), C)
     df = df.select(C.uid, C.detention_id, C.facility, C.in_ts, C.out_ts, C.in_date, "last_detention_date")
     return df.filter(F.col(C.in_date) <= F.col("last_detention_date"))
 
