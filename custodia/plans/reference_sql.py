@@ -824,11 +824,11 @@ WITH h AS (
       ELSE replace(lower(cell_text), ' ', '_') END AS column_name
   FROM extract_cells WHERE row_idx = 6
 ),
-sheets AS (SELECT workbook, sheet, list(header ORDER BY col_idx) AS cols FROM h GROUP BY ALL),
+sheets AS (SELECT workbook, sheet, list((col_idx, header) ORDER BY col_idx) AS cols FROM h GROUP BY ALL),
 agree AS (SELECT workbook, count(DISTINCT cols) = 1 AS accepted FROM sheets GROUP BY ALL),
 d AS (
   SELECT c.workbook, c.sheet, c.row_idx, c.col_idx, c.kind, c.cell_text, h.column_name
-  FROM extract_cells c JOIN h USING (workbook, sheet, col_idx) WHERE c.row_idx >= 7
+  FROM extract_cells c LEFT JOIN h USING (workbook, sheet, col_idx) WHERE c.row_idx >= 7
 ),
 k AS (
   SELECT h.workbook, h.sheet, h.column_name, count(d.cell_text) AS n,
