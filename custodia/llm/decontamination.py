@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.llm.frames import packed, unpacked
 from custodia.operators.facilities import broadcast_if_small
 from custodia.sources.tables import read_table
 
@@ -97,11 +98,18 @@ def find_contained(
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    id_col = options.get("id_col", "doc_id")
-    found = find_contained(docs, benchmark, **options).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col] == F.col("_found"), "left_anti")
+def without_benchmark(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents that contain no benchmark item.
+
+    Each row is judged by its own text: one without an id goes if it leaks, and
+    rows that share an id stay or go one by one.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
+    rows = packed(docs, key=key, text=F.col(text_col))
+    found = find_contained(rows.select("key", "text"), benchmark, threshold, id_col="key").select("key").distinct()
+    return unpacked(rows.join(found, "key", "left_anti"))
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.frames import SPACE, checkpointed, group_key, packed, stored, unpacked
+from custodia.llm.frames import SPACE, checkpointed, group_key, stored, unpacked
 from custodia.operators.facilities import broadcast_if_small
 from custodia.sources.tables import read_table
 
@@ -63,8 +63,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text", keep: list[str] | N
     has zeros.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    kept = packed(docs.select(*(keep or docs.columns), text.alias("_text")), _text=F.col("_text"))
-    kept = kept.withColumn("row", F.col("row").dropFields("_text"))
+    columns = [F.col(f"`{c}`") for c in keep or docs.columns]  # quoted, as a name may hold a dot
+    kept = docs.select(F.struct(*columns).alias("row"), text.alias("_text"))
     counted = kept.withColumn("_words", F.filter(F.split("_text", SPACE), lambda w: w != ""))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.trim(F.translate(line, "\t\x0b\f\r", "    ")) != "")
     counted = counted.withColumn("_lines", lines)
