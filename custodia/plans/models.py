@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.columns import COLUMNS as C
@@ -62,85 +62,106 @@ def stay_features(spark: SparkSession, data_dir: str) -> DataFrame:
             "_prior_end": F.max(F.coalesce(F.col("end"), far_future)).over(earlier),
         }
     )
-    known_before = F.col("_prior_end") <= F.col("start")
+    known_before = F.coalesce(F.col("_prior_end") <= F.col("start"), F.lit(True))
     return st.withColumns(
         {
-            "prior_stays": F.count(F.lit(1)).over(earlier),
-            "prior_log_days": F.when(known_before, F.avg("_prior_len").over(earlier)).otherwise(F.lit(-1.0)),
-            "prior_removals": F.coalesce(F.sum(removed).over(earlier), F.lit(0)),
+            "prior_stays": F.when(known_before, F.count(F.lit(1)).over(earlier)).otherwise(-1),
+            "prior_log_days": F.coalesce(F.when(known_before, F.avg("_prior_len").over(earlier)), F.lit(-1.0)),
+            "prior_removals": F.when(known_before, F.coalesce(F.sum(removed).over(earlier), F.lit(0))).otherwise(-1),
             "label": F.coalesce(F.col("reason") == C.removed, F.lit(False)),
-            "days": S.days_between("start", "end"),
-            "train": F.col("start") < F.lit(SPLIT_DATE).cast("timestamp_ntz"),
         }
     )
 
 
-def target_encode(df: DataFrame, train: DataFrame, cols: list[str], target: str, prior_weight: float = 20.0) -> DataFrame:
-    """Replace each category by its smoothed mean target on the training rows."""
+def target_encode(df: DataFrame, cols: list[str], target: str, prior_weight: float = 20.0) -> DataFrame:
+    """Add each category's smoothed mean target, `<column>_enc`.
+
+    Training rows have a `fold` from 0 and see only the targets of other folds,
+    so a rate never tells a row's own target. Rows with fold -1 see all.
+    """
+    train = df.filter("fold >= 0")
     mean = train.agg(F.avg(target)).scalar()
-    out = df
     for c in cols:
-        rates = train.groupBy(c).agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        rates = rates.select(
-            c, ((F.col("_s") + F.lit(prior_weight) * mean) / (F.col("_n") + F.lit(prior_weight))).alias(f"{c}_enc")
-        )
-        out = join_null_safe(out, rates, [c], "left").withColumn(f"{c}_enc", F.coalesce(f"{c}_enc", mean))
-    return out
-
-
-def _encoded(spark: SparkSession, data_dir: str, target: str, closed_only: bool = True):
-    st = stay_features(spark, data_dir)
-    if closed_only:
-        st = st.filter(F.col("end").isNotNull() & (F.col("end") >= F.col("start")))
-    st = st.withColumn("_y", F.col(target).cast("double"))
-    train = st.filter("train")
-    enc = target_encode(st, train, CATEGORICAL, "_y")
-    enc = enc.withColumns(
-        {
-            "birth_year_f": F.coalesce(F.col("birth_year").cast("double"), F.lit(0.0)),
-            "final_order_f": F.col("final_order").cast("double"),
-            "prior_stays_f": F.col("prior_stays").cast("double"),
-            "prior_removals_f": F.col("prior_removals").cast("double"),
-            "month_f": F.month("start").cast("double"),
-            "prior_log_days_f": F.col("prior_log_days").cast("double"),
-        }
-    )
-    inputs = [f"{c}_enc" for c in CATEGORICAL] + [
-        "birth_year_f", "final_order_f", "prior_stays_f", "prior_removals_f", "month_f", "prior_log_days_f"
-    ]
-    # Training reads its input several times; materialize the features once
-    # instead of re-deriving stays and encodings from the bookings each pass.
-    return cut_lineage(VectorAssembler(inputCols=inputs, outputCol="features").transform(enc))
+        own = train.groupBy(c, "fold").agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        whole = own.groupBy(c).agg(F.sum("_s").alias("_all_s"), F.sum("_n").alias("_all_n"))
+        others = join_null_safe(own, whole, [c]).select(c, "fold", (F.col("_all_s") - F.col("_s")).alias("_s"), (F.col("_all_n") - F.col("_n")).alias("_n"))
+        seen = others.unionByName(whole.select(c, F.lit(-1).alias("fold"), F.col("_all_s").alias("_s"), F.col("_all_n").alias("_n")))
+        rate = (F.col("_s") + F.lit(prior_weight) * mean) / (F.col("_n") + F.lit(prior_weight))
+        df = join_null_safe(df, seen.select(c, "fold", rate.alias(f"{c}_enc")), [c, "fold"], "left")
+        df = df.withColumn(f"{c}_enc", F.coalesce(f"{c}_enc", mean))
+    return df
+
+
+FOLDS = 5
+NUMERIC = ["birth_year", "final_order", "prior_stays", "prior_removals", "prior_log_days"]
+
+
+def _encoded(stays: DataFrame, target: str) -> DataFrame:
+    """Stays with the target `_y`, `features` and their `fold`; later stays have fold -1.
+
+    Training reads its input several times, so the features are materialized once.
+    """
+    early = F.col("start") < F.lit(SPLIT_DATE).cast("timestamp_ntz")
+    fold = F.when(early, F.pmod(F.xxhash64(C.stay_id), F.lit(FOLDS))).otherwise(-1).cast("int")
+    data = cut_lineage(stays.withColumns({"_y": F.col(target).cast("double"), "fold": fold}))
+    data = target_encode(data, CATEGORICAL, "_y").withColumns({f"{c}_f": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC})
+    inputs = [f"{c}_enc" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC]
+    return cut_lineage(VectorAssembler(inputCols=inputs, outputCol="features").transform(data))
+
+
+def _trust(held_out: DataFrame, predicted: Column, constant: float, loss) -> float:
+    """How far to follow a model away from a constant: the share with the least loss on held-out training stays."""
+    shares = [0.0, 0.25, 0.5, 0.75, 1.0]
+    losses = held_out.agg(*[F.avg(loss(constant + w * (predicted - constant))) for w in shares]).first()
+    return min(zip((x if x is not None else 0.0 for x in losses), shares))[1]
 
 
 def removal_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a closed stay ends in removal, scored on stays that
-    start on or after the split date by a model trained on earlier ones."""
-    data = _encoded(spark, data_dir, "label")
+    start on or after the split date by a model trained on earlier ones.
+
+    One fold of the training stays is kept back. It decides how far the scores
+    may leave the plain removal rate, so without a signal they stay there.
+    """
+    stays = stay_features(spark, data_dir)
+    data = _encoded(stays.filter(F.col("end").isNotNull() & (F.col("end") >= F.col("start"))), "label")
+    later = data.filter("fold = -1")
+    rate, kinds = data.filter("fold >= 0").agg(F.avg("_y"), F.count_distinct("_y")).first()
+    if kinds < 2:  # nothing to tell apart
+        return later.select(C.stay_id, "label", F.lit(rate or 0.0).alias("score"))
     model = RandomForestClassifier(labelCol="_y", featuresCol="features", numTrees=40, maxDepth=6, seed=7)
-    fitted = model.fit(data.filter("train"))
-    scored = fitted.transform(data.filter("NOT train"))
-    return scored.select(C.stay_id, "label", vector_to_array("probability")[1].alias("score"))
+    fitted = model.fit(data.filter("fold > 0"))
+    score = vector_to_array("probability")[1]
+    safe = lambda p: F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))
+    log_loss = lambda p: -F.log(F.when(F.col("_y") == 1, safe(p)).otherwise(1 - safe(p)))
+    trust = _trust(fitted.transform(data.filter("fold = 0")), score, rate, log_loss)
+    return fitted.transform(later).select(C.stay_id, "label", (rate + trust * (score - rate)).alias("score"))
 
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted length in days of closed stays starting on or after the
-    split date, from a model of log(1 + days) trained on earlier stays."""
-    data = _encoded(spark, data_dir, "days").withColumn("_log_days", F.log1p("days"))
-    model = RandomForestRegressor(labelCol="_log_days", featuresCol="features", numTrees=40, maxDepth=6, seed=7)
-    train = data.filter("train")
-    fitted = model.fit(train)
+    split date, from a model of log(1 + days) trained on earlier stays.
+
+    As in removal_outcome_model, a fold kept back decides how far predictions
+    may leave the median.
+    """
+    facts = stay_features(spark, data_dir).select(C.stay_id, *CATEGORICAL, *NUMERIC)
+    stays = S.stays_from_keyed(steps.keyed_stints(spark, data_dir)).filter(F.col("end") >= F.col("start"))
+    stays = stays.withColumn("days", S.days_between("start", "end")).withColumn("log_days", F.log1p("days"))
+    data = _encoded(stays.join(facts, C.stay_id, "left"), "log_days")
+    later = data.filter("fold = -1")
+    median = data.filter("fold >= 0").agg(F.percentile_approx("_y", 0.5, 10000)).first()[0]
+    if median is None:  # no stay to learn from
+        return later.select(C.stay_id, F.col("days").alias("actual_days"), F.lit(0.0).alias("predicted_days"))
+    train = data.filter("fold > 0")
+    fitted = RandomForestRegressor(labelCol="_y", featuresCol="features", numTrees=40, maxDepth=6, seed=7).fit(train)
     # The forest predicts a mean of log(1 + days); moving it by the median
     # training residual aims at the median, which minimizes absolute error.
-    shift = fitted.transform(train).agg(
-        F.percentile_approx(F.col("_log_days") - F.col("prediction"), 0.5, 10000)
-    ).scalar()
-    scored = fitted.transform(data.filter("NOT train"))
-    return scored.select(
-        C.stay_id,
-        F.col("days").alias("actual_days"),
-        F.greatest(F.expm1(F.col("prediction") + shift), F.lit(0.0)).alias("predicted_days"),
-    )
+    shift = fitted.transform(train).agg(F.percentile_approx(F.col("_y") - F.col("prediction"), 0.5, 10000)).first()[0]
+    moved = F.col("prediction") + shift
+    trust = _trust(fitted.transform(data.filter("fold = 0")), moved, median, lambda p: F.abs(F.col("_y") - p))
+    predicted = F.greatest(F.expm1(median + trust * (moved - median)), F.lit(0.0))
+    return fitted.transform(later).select(C.stay_id, F.col("days").alias("actual_days"), predicted.alias("predicted_days"))
 
 
 def person_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
