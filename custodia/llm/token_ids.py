@@ -25,6 +25,8 @@ from custodia.sources.tables import read_table
 
 #: Ids decoded together; a longer document is decoded on its own.
 DECODED_TOGETHER = 1 << 22
+#: Largest token id that a file holds.
+MAX_ID = (1 << 16) - 1
 
 
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +57,7 @@ def write_token_ids(
     """Encode every text, append `end_id` to it, and write the file set to `path`.
 
     Null and empty texts have the end id alone. Rows without an id come first,
-    and rows that repeat an id follow one another. Ids must be below 65,536.
+    and rows that repeat an id follow one another. Token ids above MAX_ID raise an error.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
@@ -64,7 +66,11 @@ def write_token_ids(
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         encode = encoder()
-        return pd.Series([np.frombuffer(encode.ids(t), "<u4").astype("<u2").tobytes() + end for t in texts], dtype=object)
+        found = [np.frombuffer(encode.ids(t), "<u4") for t in texts]
+        largest = max((int(ids.max()) for ids in found if len(ids)), default=0)
+        if largest > MAX_ID:
+            raise ValueError(f"token id {largest} does not fit the file format, which holds ids up to {MAX_ID}")
+        return pd.Series([ids.astype("<u2").tobytes() + end for ids in found], dtype=object)
 
     ids = docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids"))
     raw = new_folder(spark, "token-ids")

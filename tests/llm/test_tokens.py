@@ -3,8 +3,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from custodia.llm import token_ids
 from custodia.llm.encoding import tokenizer_path
 from custodia.llm.huffman import Packer, code_lengths
 from custodia.llm.token_counts import count_tokens
@@ -75,3 +77,9 @@ def test_counts_come_from_the_cache(spark, scratch_dir):
     got = count_tokens(docs, file, f"{cache}-planted", blanks_matter=False)
     assert got.filter("n_tokens < 100000").count() == 0
     assert count_tokens(docs.limit(0), file, cache).count() == 0
+
+
+def test_ids_that_do_not_fit_raise(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_ID", 1000)
+    with pytest.raises(PythonException, match="does not fit"):
+        write_token_ids(documents(spark, ["some rarer wording"]), f"{scratch_dir}/ids", tokenizer_path("byte_bpe_50k.json"), end_id=2)
