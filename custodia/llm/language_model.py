@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from custodia.llm.suffix_tree import DEPTH, Pairs, Texts, branches
+from custodia.llm.suffix_tree import DEPTH, Pairs, Sums, Texts, branches
 from custodia.llm.word_table import stored_in_buckets
 from custodia.sources.tables import read_table
 
@@ -119,9 +119,10 @@ def _cuts(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
 
 
 QUESTION = "share int, block long, data array<binary>"
-ANSWER = "share int, block long, data array<binary>, tokens long, known long, single long"
+ANSWER = "share int, block long, data array<binary>, tokens long, known long, single long, apart array<struct<context:long,followers:double,seen:double,gain:double>>"
 _QUESTION = pa.schema({"share": pa.int32(), "block": pa.int64(), "data": pa.list_(pa.binary())})
-_ANSWER = pa.schema([*_QUESTION, *[pa.field(n, pa.int64()) for n in ("tokens", "known", "single")]])
+_APART = pa.struct({"context": pa.int64(), "followers": pa.float64(), "seen": pa.float64(), "gain": pa.float64()})
+_ANSWER = pa.schema([*_QUESTION, *[pa.field(n, pa.int64()) for n in ("tokens", "known", "single")], pa.field("apart", pa.list_(_APART))])
 
 
 def _word_questions(bits: int) -> Callable:
@@ -156,7 +157,7 @@ def _word_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in asked:
             words = _split(row["data"][0])
             found = _squeezed(np.fromiter(map(total.__getitem__, words), np.int64, len(words)))
-            yield _batch(_ANSWER, share=[share], block=[row["block"]], data=[[found]], tokens=sums[:1], known=sums[1:2], single=sums[2:])
+            yield _batch(_ANSWER, share=[share], block=[row["block"]], data=[[found]], tokens=sums[:1], known=sums[1:2], single=sums[2:], apart=[[]])
             sums = [0, 0, 0]
 
 
@@ -164,7 +165,7 @@ def _put_together(answers: list[dict], part: int, kind) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *[_restored(a["data"][part], kind) for a in sorted(answers or [], key=itemgetter("share"))]])
 
 
-def _walk(row: dict, length: int, train_tokens: int, new_word: float) -> tuple[Texts, np.ndarray]:
+def _walk(row: dict, length: int, train_tokens: int, new_word: float, apart: tuple[Sums, ...]) -> tuple[Texts, np.ndarray]:
     """A block's texts after contexts of `length` tokens, and how often training texts have each token."""
     codes, sizes = _codes(_split(row["words"])), np.array(row["sizes"])
     totals = np.empty(len(codes), dtype=np.int64)
@@ -173,7 +174,7 @@ def _walk(row: dict, length: int, train_tokens: int, new_word: float) -> tuple[T
     texts = Texts(tokens, sizes, codes, totals, np.repeat(~np.array(row["held"]), sizes), train_tokens, new_word)
     for k in range(1, length + 1):
         texts.pairs()
-        texts.learn(*[_put_together(row[f"answers_{k}"], part, np.uint64) for part in (0, 1)])
+        texts.learn(*[_put_together(row[f"answers_{k}"], part, np.uint64) for part in (0, 1)], apart[k - 1])
     return texts, totals[tokens]
 
 
@@ -198,21 +199,32 @@ def _pair_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for share, rows in groupby(_rows(batches), itemgetter("share")):
         blocks, asked = [], []
         for row in rows:
-            keys, contexts, counts, priors = row["data"]
+            keys, contexts, counts, priors, apart = row["data"]
             keys = np.cumsum(_restored(keys, np.uint64), dtype=np.uint64)
-            asked.append(Pairs(keys, _restored(contexts, np.uint32), _restored(counts, np.uint64), _restored(priors, np.float32)))
+            asked.append(Pairs(keys, _restored(contexts, np.uint32), _restored(counts, np.uint64), _restored(priors, np.float32), _restored(apart, np.bool_)))
             blocks.append(row["block"])
-        found = branches(Pairs(*map(np.concatenate, zip(*asked))))
+        *found, sums = branches(Pairs(*map(np.concatenate, zip(*asked))))
+        sums = [dict(zip(_APART.names, values)) for values in zip(*(column.tolist() for column in sums))]
         cuts = np.cumsum([len(a.keys) for a in asked])[:-1]
         for block, counts, weights in zip(blocks, *(np.split(f, cuts) for f in found)):
-            yield _batch(_ANSWER, share=[share], block=[block], data=[[_squeezed(counts), _squeezed(weights)]], tokens=[0], known=[0], single=[0])
+            yield _batch(_ANSWER, share=[share], block=[block], data=[[_squeezed(counts), _squeezed(weights)]], tokens=[0], known=[0], single=[0], apart=[sums])
+            sums = []
 
 
 def _answered(questions: DataFrame, answer: Callable, name: str) -> DataFrame:
     """The answers to each block, in the buckets of the blocks."""
     answers = questions.repartition("share").sortWithinPartitions("share").mapInArrow(answer, ANSWER)
     sums = [F.sum(c).alias(c) for c in ("tokens", "known", "single")]
-    return stored_in_buckets(answers.groupBy("block").agg(F.collect_list(F.struct("share", "data")).alias(name), *sums), "block")
+    apart = F.flatten(F.collect_list("apart")).alias("apart")
+    return stored_in_buckets(answers.groupBy("block").agg(F.collect_list(F.struct("share", "data")).alias(name), *sums, apart), "block")
+
+
+def _sums(answers: DataFrame) -> Sums:
+    """The sums of all shares: an entry for each context that is frequent enough to be counted apart, so only few."""
+    totals = [F.sum(c).alias(c) for c in ("followers", "seen", "gain")]
+    rows = answers.select(F.inline("apart")).groupBy("context").agg(*totals).collect()
+    contexts, *others = zip(*rows) if rows else [()] * 4
+    return Sums(np.array(contexts, dtype=np.uint32), *[np.array(o, dtype=np.float64) for o in others])
 
 
 def _scored(id_type: pa.DataType, *known) -> Callable:
@@ -256,13 +268,15 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     train_tokens, distinct, single = sums
     known = (train_tokens, (single + 1) / (train_tokens + 2) if train_tokens else 1.0)
 
+    apart: tuple[Sums, ...] = ()
     whole = blocks.drop("trained").join(answers.select("block", "answers_0"), "block")
     for length in range(1, DEPTH + 1):
-        questions = whole.drop("ids").mapInArrow(_pair_questions(bits, length, *known), QUESTION)
+        questions = whole.drop("ids").mapInArrow(_pair_questions(bits, length, *known, apart), QUESTION)
         answers = _answered(questions, _pair_answers, f"answers_{length}")
+        apart = (*apart, _sums(answers))
         whole = whole.join(answers.select("block", f"answers_{length}"), "block", "left")
 
-    scored = whole.mapInArrow(_scored(id_type, *known), f"id {kind}, held_out boolean, n_tokens long, n_known long, logs double, score double")
+    scored = whole.mapInArrow(_scored(id_type, *known, apart), f"id {kind}, held_out boolean, n_tokens long, n_known long, logs double, score double")
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + distinct + 1)))
     return scored.select(
         F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"

@@ -25,10 +25,8 @@ DEPTH = 3
 LEAST_GAIN = 12.0
 #: Least observations of a kept context, whatever the size of the corpus.
 LEAST_SEEN = 4
-#: Contexts seen more often are kept untested, so that their pairs can be counted apart.
+#: The pairs of contexts seen more often are counted apart, and their sums put together. Results are the same.
 FREQUENT = 1 << 20
-#: Observations of such a context for each one that smoothing gives to its suffix.
-FREQUENT_SHARE = 16
 
 
 class Pairs(NamedTuple):
@@ -38,6 +36,16 @@ class Pairs(NamedTuple):
     contexts: np.ndarray  # the lowest 32 bits of the context
     counts: np.ndarray  # how often training texts have the pair
     priors: np.ndarray  # what the suffix makes of them: log chances of all occurrences, summed at a context's first pair
+    apart: np.ndarray  # whether the context's pairs are counted apart
+
+
+class Sums(NamedTuple):
+    """What decides on contexts whose pairs are counted apart. Sums of one context may be added up."""
+
+    contexts: np.ndarray  # the lowest 32 bits of each context
+    followers: np.ndarray  # different tokens seen after it
+    seen: np.ndarray  # how often it was seen
+    gains: np.ndarray  # n log n for each pair seen n times, less the priors
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -78,8 +86,9 @@ class Texts:
         self.at = np.flatnonzero(self.kept & (total >= LEAST_SEEN) & (self.place >= self.length - 1))
         self.total = total[self.at]
         context, token = self.context[self.at], self.codes[self.at]
-        context = np.where(self.total > FREQUENT, mixed(context, token), context)
-        keys = context >> np.uint64(40) << np.uint64(40) | mixed(context, token) >> np.uint64(32) << np.uint64(8)
+        apart = self.total > FREQUENT
+        group = np.where(apart, mixed(context, token), context)
+        keys = group >> np.uint64(40) << np.uint64(40) | mixed(group, token) >> np.uint64(32) << np.uint64(8)
         order = np.argsort(keys)
         ordered = keys[order]
         new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
@@ -87,17 +96,23 @@ class Texts:
         self.pair = np.empty(len(keys), dtype=np.int64)
         self.pair[order] = np.cumsum(new) - 1
         counts = np.bincount(self.pair, self.training[self.at], len(first))
-        context = context[first]
-        starts = np.flatnonzero(np.append(True, context[1:] != context[:-1])[: len(first)])
+        group = group[first]
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(first)])
         priors = np.zeros(len(first), dtype=np.float32)
         if len(first):
             priors[starts] = np.add.reduceat(counts * np.log(self.chance[self.at[first]]), starts)
-        return Pairs(keys[first], context.astype(np.uint32), counts.astype(np.uint64), priors)
+        return Pairs(keys[first], context[first].astype(np.uint32), counts.astype(np.uint64), priors, apart[first])
 
-    def learn(self, counts: np.ndarray, weights: np.ndarray) -> None:
-        """Take the results of `branches` for the pairs asked last."""
+    def learn(self, counts: np.ndarray, weights: np.ndarray, sums: Sums) -> None:
+        """Take the results of `branches` for the pairs asked last, with one entry in `sums` for each context."""
         count = counts[self.pair].astype(np.int64)
-        weight = np.where(self.total > FREQUENT, self.total // FREQUENT_SHARE, weights[self.pair].astype(np.int64))
+        weight = weights[self.pair].astype(np.int64)
+        apart = np.flatnonzero(self.total > FREQUENT)
+        if len(apart):
+            order = np.argsort(sums.contexts)
+            kept = sums.gains - sums.seen * np.log(sums.seen) >= LEAST_GAIN
+            entry = np.searchsorted(sums.contexts[order], self.context[self.at[apart]].astype(np.uint32))
+            weight[apart] = np.where(kept, sums.followers, 0)[order][entry]
         chance = (count + weight * self.chance[self.at]) / (self.total + weight)
         self.chance[self.at] = np.where(weight > 0, chance, self.chance[self.at])
         self.kept = np.zeros(len(self.kept), dtype=bool)
@@ -106,12 +121,13 @@ class Texts:
         self.seen[self.at] = count
 
 
-def branches(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
+def branches(pairs: Pairs) -> tuple[np.ndarray, np.ndarray, Sums]:
     """For each pair, its count in all rows and the smoothing weight of its context.
 
     `pairs` are those of any number of blocks, and hold all pairs of their
     contexts. The weight is the number of different tokens seen after the context,
-    or 0 if the context is not kept.
+    or 0 if the context is not kept. Contexts whose pairs are counted apart have
+    sums instead, of the pairs given here.
     """
     context = pairs.keys >> np.uint64(40) << np.uint64(32) | pairs.contexts
     order = np.lexsort((pairs.keys, context))
@@ -128,4 +144,11 @@ def branches(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
     weight = np.where(kept, np.bincount(owner, n > 0), 0)
     counts, weights = np.empty(len(keys), np.uint64), np.empty(len(keys), np.uint64)
     counts[order], weights[order] = n[pair], weight[owner][pair]
-    return counts, weights
+
+    apart = pairs.apart[order]
+    contexts, name = np.unique(pairs.contexts[order][apart], return_inverse=True)
+    of_pair = name[new_pair[apart]]
+    m = n[pair][apart & new_pair]
+    add = lambda at, values: np.bincount(at, values, len(contexts))
+    gains = add(of_pair, m * np.log(np.maximum(m, 1))) - add(name, pairs.priors[order][apart])
+    return counts, weights, Sums(contexts, add(of_pair, m > 0), add(of_pair, m), gains)

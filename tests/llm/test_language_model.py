@@ -92,6 +92,14 @@ def test_chances_of_all_next_tokens_sum_to_one(spark, monkeypatch, frequent):
         assert sum(chances) == pytest.approx(1)
 
 
+def test_chances_do_not_depend_on_what_counts_as_frequent(monkeypatch):
+    texts, found = phrases(random.Random(32), 60), []
+    for frequent in (suffix_tree.FREQUENT, 40, 5):
+        monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+        found.append([c for h in ("two three", "red", "b c") for c in next_chances(texts, tokens_of(h)[:-1], ["four", "tea", "d", "unseen", END])])
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
 def next_chances(texts, history, following):
     """The chances of tokens after a history, from the operator's own functions in one process."""
     import numpy as np
