@@ -22,6 +22,9 @@ from custodia.sources import read_table
 
 REMOVED = "_removed"
 
+#: Stints in a task of the cleaning job. Its many sorts each hold all rows of a task at once.
+TASK_STINTS = 100_000
+
 Step = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 
@@ -101,10 +104,16 @@ def cleaning_steps(
     ]
 
 
+def person_tasks(stints: DataFrame, size: int) -> int:
+    """How many tasks to deal the persons to, with about `size` stints in each, so that no task grows with the table."""
+    rows, cores = stints.count(), stints.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-rows // size), min(cores, rows // 1000))
+
+
 def prepare_raw(raw: DataFrame, cols: HistoryColumns = COLUMNS) -> DataFrame:
     """Blanks to null, unusable columns dropped, keys added, and one shuffle
     on the person that every later window of the job reuses."""
-    df = drop_unusable_columns(blank_to_null(raw)).repartition(cols.uid)
+    df = drop_unusable_columns(blank_to_null(raw)).repartition(person_tasks(raw, TASK_STINTS), cols.uid)
     return add_stint_keys(df, cols)
 
 

@@ -14,3 +14,9 @@ def test_rules_fire_and_counts_add_up(spark, sf001):
     kept = clean.clean_histories(spark, sf001).count()
     assert kept > 0.8 * total
     assert kept + sum(r.rows_removed for r in audit.values()) == total
+
+
+def test_larger_tables_have_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    raw = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    monkeypatch.setattr(clean, "TASK_STINTS", 50)
+    assert clean.prepare_raw(raw).rdd.getNumPartitions() == -(-raw.count() // 50)
