@@ -20,3 +20,10 @@ def test_larger_tables_have_more_tasks_not_larger_ones(spark, sf0001, monkeypatc
     raw = spark.read.parquet(f"{sf0001}/bookings.parquet")
     monkeypatch.setattr(clean, "TASK_STINTS", 50)
     assert clean.prepare_raw(raw).rdd.getNumPartitions() == -(-raw.count() // 50)
+
+
+def test_audit_runs_the_cleaning_sequence_once(spark, sf0001, capsys):
+    clean.clean_histories(spark, sf0001).explain()
+    once = capsys.readouterr().out.count("Window [")
+    clean.rule_removal_audit(spark, sf0001).explain()
+    assert 0 < capsys.readouterr().out.count("Window [") <= once
