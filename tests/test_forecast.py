@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators.forecast import forecast_series
 from custodia.plans import forecast, reports, steps
+from custodia.sources import read_table
 
 
 def test_beats_repeating_the_last_population(spark, sf001):
@@ -36,3 +37,12 @@ def test_constant_series_go_on(spark):
 
 def test_odd_rows(spark, odd):
     assert forecast.facility_population_forecast(spark, odd).filter("predicted_persons is null").count() == 0
+
+
+def test_stint_periods_shuffle_only_what_they_need(spark, odd, capsys):
+    periods = forecast.stint_periods(read_table(spark, odd, "bookings"))
+    whole = steps.deduped_stints(spark, odd).select(*periods.columns)
+    assert periods.exceptAll(whole).isEmpty() and whole.exceptAll(periods).isEmpty()
+    capsys.readouterr()
+    periods.explain()
+    assert "final_charge" not in capsys.readouterr().out
