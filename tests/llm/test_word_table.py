@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from custodia.llm import word_table
@@ -39,6 +40,18 @@ def test_equals_the_library(spark, monkeypatch):
     assert encode_by_words(docs.limit(0), file).count() == 0
 
 
+def test_large_blocks_are_put_together_in_parts(monkeypatch):
+    monkeypatch.setattr(word_table, "TOGETHER", 4)
+    pack = lambda *numbers: word_table._compressed(np.array(numbers, np.uint32))
+    # Two words with the ids 7 and 8, 9, dealt to one share.
+    block = {"docs": [1, 2, 3, 4, 5], "sizes": [3, 3, 0, 5, 1], "places": pack(*[0, 1] * 6), "shares": pack(0, 0), "n_words": 2}
+    block["answers"] = [{"share": 0, "n_ids": 3, "ids": pack(1, 2, 7, 8, 9)}]
+    parts = list(word_table._assembler(pa.int64())([pa.RecordBatch.from_pylist([block])]))
+    assert [part["doc"].to_pylist() for part in parts] == [[1, 2], [3, 4], [5]]
+    found = [np.frombuffer(ids, "<u4").tolist() for part in parts for ids in part["ids"].to_pylist()]
+    assert found == [[7, 8, 9, 7], [8, 9, 7, 8, 9], [], [7, 8, 9, 7, 8, 9, 7], [8, 9]]
+
+
 def test_stored_documents(spark, sf0001):
     rows = read_table(spark, sf0001, "documents").collect()
     digest = lambda data: hashlib.sha256(data).hexdigest()
