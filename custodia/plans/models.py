@@ -20,8 +20,8 @@ from custodia.columns import COLUMNS as C
 from custodia.operators import repair
 from custodia.operators.facilities import broadcast_if_small
 from custodia.operators.stats import join_null_safe, lower_median
-from custodia.operators.updates import apply_updates
-from custodia.operators.stints import dedupe_stints, key_stints
+from custodia.operators.updates import apply_updates_by_person
+from custodia.operators.stints import flag_deduped_stints, key_stints
 from custodia.plans import stays as S
 from custodia.plans import steps
 from custodia.sources import cut_lineage, read_table
@@ -324,11 +324,12 @@ def open_stay_release_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     at least the lower bound of d's bucket (overall when the facility has
     none), and never less than d + 1 days.
     """
-    table = apply_updates(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_updates"))
-    keyed = key_stints(table)
-    d = dedupe_stints(keyed)
-    st = S.stays_from_keyed(keyed).join(S.first_facility(d), C.stay_id, "left")
-    cutoff = keyed.agg(F.max(C.in_ts)).scalar()
+    table = apply_updates_by_person(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "booking_updates"))
+    # The last three columns can't decide which version of a stint counts, or its stay.
+    keyed = key_stints(table.drop(C.stay_out_date, C.stay_reason, "last_update_id"), dealt=True)
+    all_stays = cut_lineage(S.stays_with_first_facility(flag_deduped_stints(keyed, "_kept"), "_kept"))
+    cutoff = all_stays.agg(F.max("last_book_in")).scalar()
+    st = all_stays.filter("agreed")
     closed = st.filter(F.col("end").isNotNull() & (F.col("end") >= F.col("start"))).withColumn(
         "days", S.days_between("start", "end")
     )

@@ -28,6 +28,27 @@ def stays_from_keyed(keyed: DataFrame) -> DataFrame:
     )
 
 
+def stays_with_first_facility(keyed: DataFrame, kept: str) -> DataFrame:
+    """The stays of stays_from_keyed with the first_facility of their stints marked `kept`, from one pass.
+
+    Stays left out there, and one row for a person's rows without a stay, are here
+    with agreed = false: their last_book_in counts for the end of the table.
+    Closed stays have no ids, which only open ones need.
+    """
+    end = F.struct(F.col(C.stay_out_ts).alias("e"))
+    order = F.when(F.col(kept), F.struct(C.in_ts, C.detention_id))
+    stays = keyed.groupBy(C.uid, C.stay_id).agg(
+        F.min(C.stay_in_ts).alias("start"),
+        F.min(end).alias("_lo"),
+        F.max(end).alias("_hi"),
+        F.min_by(C.facility, order).alias("first_facility"),
+        F.max(C.in_ts).alias("last_book_in"),
+    )
+    open_only = [F.when(F.col("_lo.e").isNull(), F.col(c)).alias(c) for c in (C.uid, C.stay_id)]
+    agreed = F.col(C.stay_id).isNotNull() & (F.col("_lo") == F.col("_hi"))
+    return stays.select(*open_only, "start", F.col("_lo.e").alias("end"), "first_facility", "last_book_in", agreed.alias("agreed"))
+
+
 def stay_cutoff(keyed: DataFrame):
     """The latest stay book-in time of the table, as a scalar subquery."""
     return keyed.agg(F.max(C.stay_in_ts)).scalar()
