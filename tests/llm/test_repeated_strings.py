@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 from custodia.llm import repeated_strings as module
@@ -48,3 +49,12 @@ def test_widely_shared_cores(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled(spark):
+    rng = random.Random(23)
+    passage = sentence(rng, 120)
+    kept = remove_repeated_strings(documents(spark, [f"{sentence(rng, 60)} {passage}" for _ in range(9)]))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: (.*)", kept._jdf.queryExecution().explainString(mode))
+    assert shuffled and not any("text" in columns for columns in shuffled)
