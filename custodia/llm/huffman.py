@@ -72,15 +72,28 @@ class Packer:
 
     def pack(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The bits, and the bit offset of every block as little-endian 64-bit numbers."""
+        return self.pack_all([ids])[0]
+
+    def pack_all(self, texts: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
+        """What `pack` gives for each of several texts, found for all at the same time."""
+        counts = np.array([len(t) for t in texts], dtype=np.int64)
+        ids, last = np.concatenate(texts).astype(np.intp), np.cumsum(counts)
         sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        shifted = self.words[ids] << (32 - sizes - (starts & 7))
-        total = int(ends[-1]) if len(ids) else 0
-        out = np.zeros(total // 8 + 5)
-        for k in range(4):  # a word touches up to four bytes, and bits never overlap
-            out += np.bincount((starts >> 3) + k, (shifted >> (24 - 8 * k)) & 255, minlength=len(out))
-        return out[: (total + 7) // 8].astype(np.uint8).tobytes(), starts[::BLOCK].astype("<i8").tobytes()
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        bits = ends[last] - ends[last - counts]
+        first = np.concatenate(([0], np.cumsum((bits + 7) // 8)))  # every text starts with a new byte
+        starts = ends[:-1] + np.repeat(8 * first[:-1] - ends[last - counts], counts)
+        # Words that start in the same 32 bits never overlap, and end within the next 32.
+        shifted = (self.words[ids] << (64 - sizes - (starts & 31))).view(np.uint64)
+        cell = starts >> 5
+        new = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
+        both = np.add.reduceat(shifted, new) if len(new) else shifted
+        out = np.zeros(int(first[-1]) // 4 + 2, dtype=np.uint32)
+        out[cell[new]] |= (both >> np.uint64(32)).astype(np.uint32)
+        out[cell[new] + 1] |= both.astype(np.uint32)
+        data = out.astype(">u4").tobytes()
+        marks = [(starts[b - n : b : BLOCK] - 8 * f).astype("<i8").tobytes() for b, n, f in zip(last.tolist(), counts.tolist(), first.tolist())]
+        return list(zip(map(data.__getitem__, map(slice, first[:-1].tolist(), first[1:].tolist())), marks))
 
     def unpack(self, packed: list[tuple[bytes, bytes, int]]) -> list[np.ndarray]:
         """The ids of several texts, each given as bits, block offsets and number of ids."""

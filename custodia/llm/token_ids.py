@@ -23,17 +23,23 @@ from custodia.llm.huffman import Packer, code_lengths
 from custodia.operators.facilities import broadcast_if_small
 from custodia.sources.tables import read_table
 
-#: Ids decoded together; a longer document is decoded on its own.
-DECODED_TOGETHER = 1 << 22
+#: Ids packed or decoded together; a longer document is taken on its own.
+TOGETHER = 1 << 18
 #: Largest token id that a file holds.
 MAX_ID = (1 << 16) - 1
 
 
+def _groups(sizes: np.ndarray) -> list[slice]:
+    """Neighbouring texts with about TOGETHER ids in each group."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]) if a < b]
+
+
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u2"))
+        if batch.num_rows:
+            more = np.bincount(np.frombuffer(b"".join(batch["ids"].to_numpy(zero_copy_only=False)), "<u2"))
             if len(more) > len(total):
                 total, more = more, total
             total[: len(more)] += more
@@ -66,7 +72,7 @@ def write_token_ids(
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         encode = encoder()
-        found = [np.frombuffer(encode.ids(t), "<u4") for t in texts]
+        found = encode.ids_of_all(texts.tolist())
         largest = max((int(ids.max()) for ids in found if len(ids)), default=0)
         if largest > MAX_ID:
             raise ValueError(f"token id {largest} does not fit the file format, which holds ids up to {MAX_ID}")
@@ -89,8 +95,9 @@ def write_token_ids(
     def packed(values: pd.Series) -> pd.DataFrame:
         packer = Packer(shared.value)
         arrays = [np.frombuffer(v, "<u2") for v in values]
-        rows = [(*packer.pack(a), len(a)) for a in arrays]
-        return pd.DataFrame(rows, columns=["bits", "blocks", "n_tokens"])
+        sizes = np.array([len(a) for a in arrays], dtype=np.int64)
+        rows = [row for group in _groups(sizes) for row in packer.pack_all(arrays[group])]
+        return pd.DataFrame(rows, columns=["bits", "blocks"]).assign(n_tokens=sizes)
 
     texts = ids.select("doc", packed("ids").alias("packed")).select("doc", "packed.*")
     ordered = texts.repartitionByRange("doc").sortWithinPartitions("doc", "n_tokens", "bits")
@@ -106,10 +113,10 @@ def read_token_ids(spark: SparkSession, path: str, id_col: str = "doc_id") -> Da
     @F.pandas_udf("binary")
     def unpacked(bits: pd.Series, blocks: pd.Series, sizes: pd.Series) -> pd.Series:
         packer = Packer(shared.value)
-        group = np.cumsum(sizes) // DECODED_TOGETHER
+        rows = list(zip(bits, blocks, sizes))
         out: list[bytes] = []
-        for _, rows in pd.DataFrame({"bits": bits, "blocks": blocks, "n": sizes}).groupby(group.to_numpy(), sort=True):
-            out += [ids.astype("<u4").tobytes() for ids in packer.unpack(list(rows.itertuples(index=False, name=None)))]
+        for group in _groups(sizes.to_numpy()):
+            out += [ids.astype("<u4").tobytes() for ids in packer.unpack(rows[group])]
         return pd.Series(out, dtype=object)
 
     texts = spark.read.parquet(f"{path}/texts")

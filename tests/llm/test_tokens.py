@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from custodia.llm import token_ids
-from custodia.llm.encoding import tokenizer_path
+from custodia.llm import encoding, token_ids
+from custodia.llm.encoding import PieceEncoder, tokenizer_path
 from custodia.llm.huffman import Packer, code_lengths
 from custodia.llm.token_counts import count_tokens
 from custodia.llm.token_ids import read_token_ids, write_token_ids
@@ -45,6 +45,21 @@ def test_packing_round_trip():
     texts = [rng.integers(0, len(counts), n) for n in (0, 1, 255, 256, 257, 0, 5000)]
     got = packer.unpack([(*packer.pack(t), len(t)) for t in texts])
     assert all(np.array_equal(a, b) for a, b in zip(texts, got, strict=True))
+    assert packer.pack_all(texts) == [packer.pack(t) for t in texts]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_the_library(name, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 50)
+    monkeypatch.setattr(encoding, "SPLIT_TOGETHER", 2000)
+    rng = random.Random(27)
+    signs = "ab e'sté×ªʰж9²½,.-_\n\t  \r\x1c\x00\u3000中\u0308~Z"
+    texts = [*SPACED, None, "", " ", "  ", *("".join(rng.choices(signs, k=rng.randrange(15))) for _ in range(3000))]
+    with open(tokenizer_path(name), encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    for text, ids in zip(texts, encoder.ids_of_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_files_hold_the_ids_in_order(spark, scratch_dir):
